@@ -74,3 +74,8 @@ def assert_same_rows(spark_df, expected_rows):
     extra = got - want
     assert not missing and not extra, (
         f"missing {list(missing.items())[:5]} extra {list(extra.items())[:5]}")
+
+
+@pytest.fixture(scope="session")
+def odd_dir() -> str:
+    return os.path.join(data_root(), "odd")
