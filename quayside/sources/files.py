@@ -63,15 +63,18 @@ RAW_FORMATS = {"customers": "csv", "products": "csv", "orders": "json",
                "order_items": "json", "clickstream": "json"}
 DT_FIELD = T.StructField("dt", T.DateType())
 
-# CSV options that keep text exactly: no trimming on either side, empty
-# unquoted fields are null, quoted empty fields are empty strings, and the
-# two-letter code NA stays text.
+# CSV options that keep text exactly: no trimming on either side, quotes
+# doubled inside quoted values, null written as an empty unquoted field and an
+# empty string as "".  On reading, the parser turns an unquoted empty field
+# into null by itself; ``nullValue`` is set to a control character that never
+# occurs in text so that a quoted empty field stays an empty string.  The
+# two-letter code NA is text either way.
 CSV_READ = {"header": "true", "ignoreLeadingWhiteSpace": "false",
-            "ignoreTrailingWhiteSpace": "false", "nullValue": "", "mode": "FAILFAST",
-            "multiLine": "true", "encoding": "UTF-8"}
+            "ignoreTrailingWhiteSpace": "false", "nullValue": "\u0001", "escape": '"',
+            "mode": "FAILFAST", "multiLine": "true", "encoding": "UTF-8"}
 CSV_WRITE = {"header": "true", "ignoreLeadingWhiteSpace": "false",
              "ignoreTrailingWhiteSpace": "false", "nullValue": "", "emptyValue": '""',
-             "encoding": "UTF-8"}
+             "escape": '"', "encoding": "UTF-8"}
 
 
 def with_dt(schema: T.StructType) -> T.StructType:
@@ -164,3 +167,37 @@ def read_back(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame
     """Read a written Parquet output with its schema (works when nothing was
     written yet, where inference would fail)."""
     return spark.read.schema(schema).parquet(path)
+
+
+def scan_manifest(spark: SparkSession, entries: DataFrame, root: str, fmt: str,
+                  schema: T.StructType, base_path: str | None = None) -> DataFrame:
+    """Read exactly the files a load manifest lists.
+
+    ``entries`` holds the manifest's ``url`` (relative to ``root``) and
+    ``mandatory`` columns.  Each distinct url is read once.  A listed file
+    that does not exist fails the whole read when it is mandatory and is
+    skipped otherwise.  ``base_path`` keeps ``dt=`` folders as a column.
+    A manifest is a short list of file names, so it is read to the driver.
+    """
+    listed = entries.groupBy("url").agg(F.max(F.col("mandatory").cast("int")).alias("m"))
+    paths = []
+    for row in listed.orderBy("url").collect():
+        path = f"{root.rstrip('/')}/{row['url']}"
+        if _exists(spark, path):
+            paths.append(path)
+        elif row["m"] == 1:
+            raise FileNotFoundError(f"mandatory manifest file is missing: {path}")
+    if not paths:
+        return spark.createDataFrame([], schema)
+    if fmt == "csv":
+        return scan_csv(spark, paths, schema, base_path)
+    if fmt == "json":
+        return scan_jsonl(spark, paths, schema, base_path)
+    return spark.read.schema(schema).option("basePath", base_path or root).parquet(*paths)
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hpath))
