@@ -9,6 +9,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quayside.session import ship_package
+
 
 def histogram(spark: SparkSession, df: DataFrame, col: str, bins: int = 50) -> DataFrame:
     """Equal-width bins over the full range of the non-null values of ``col``.
@@ -64,6 +66,7 @@ def kernel_density(spark: SparkSession, df: DataFrame, col: str, points: int = 2
     per-task partial sums are added per grid point.  Work grows with the
     number of distinct values, never with pairs of rows.
     """
+    ship_package(spark)
     vals = df.select(F.col(col).cast("double").alias("v")) \
         .where(F.col("v").isNotNull() & ~F.isnan("v"))
     stats = vals.agg(F.count(F.lit(1)).alias("n"), F.stddev_samp("v").alias("sd"),

@@ -88,5 +88,37 @@ def local_path(uri: str) -> str:
     return uri
 
 
+
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make ``quayside`` importable in the Python workers of this application.
+
+    Functions that run Python inside tasks (``mapInPandas``) are shipped by
+    reference to this package; on a cluster submitted with ``--py-files`` it is
+    already there, otherwise a zip of the package is added once per
+    application with ``addPyFile``.
+    """
+    import os
+    import zipfile
+
+    app = spark.sparkContext.applicationId
+    if app in _SHIPPED:
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    target = os.path.join(tempfile.mkdtemp(prefix="quayside-pkg-"), "quayside.zip")
+    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as archive:
+        for folder, _, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(folder, name)
+                    archive.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
+    spark.sparkContext.addPyFile(target)
+    _SHIPPED.add(app)
+
+
 __all__ = ["build_session", "checkpoint_root", "work_dir", "path_exists", "local_path",
-           "LAKE_CONF"]
+           "ship_package", "LAKE_CONF"]
