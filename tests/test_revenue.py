@@ -21,3 +21,21 @@ def test_flagship_schema(spark, small_dir):
         "order_date", "category", "total_orders", "total_quantity", "total_revenue"]
     assert [f.dataType.simpleString() for f in df.schema.fields] == [
         "date", "string", "bigint", "bigint", "double"]
+
+
+def test_consumption_job_rerun_replaces(spark, small_dir, tmp_path):
+    from quayside.operators.revenue import known_product_items
+    from quayside.plans import consumption_job as cj
+    from quayside.sources.tables import read_table
+    items = read_table(spark, small_dir, "raw_order_items")
+    products = read_table(spark, small_dir, "raw_products")
+    out = str(tmp_path / "consumption")
+    cj.run_consumption_job(known_product_items(items, products), products, out)
+    cj.run_consumption_job(known_product_items(items, products), products, out)
+    assert_same_rows(cj.read_consumption(spark, out),
+                     duck_rows(small_dir, rr.DAILY_CATEGORY_REVENUE_SQL))
+    # a rerun over fewer dates drops the dates that are gone
+    first = items.select("dt").orderBy("dt").first()[0]
+    cj.run_consumption_job(known_product_items(items.where(items.dt == first), products),
+                           products, out)
+    assert {r.order_date for r in cj.read_consumption(spark, out).collect()} == {first}
