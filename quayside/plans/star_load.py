@@ -126,6 +126,7 @@ def create_revenue_view(spark: SparkSession, fact: DataFrame, products: DataFram
     summary = star.revenue_by_date_category(fact, products, dates)
     (summary.select("category", "total_orders", "total_quantity", "revenue", "date_key")
      .write.mode("overwrite").option("path", f"{star_root}/{VIEW_TABLE}")
+     .option("partitionOverwriteMode", "dynamic")
      .format("parquet").partitionBy("date_key").saveAsTable(table))
     return table
 
@@ -145,16 +146,15 @@ def refresh_revenue_view(spark: SparkSession, table: str, fact: DataFrame,
     summary = star.revenue_by_date_category(fact_part, products, dates)
     fresh = summary.select("category", "total_orders", "total_quantity", "revenue",
                            "date_key")
-    view = f"_refresh_{table.replace('.', '_')}"
-    fresh.createOrReplaceTempView(view)
-    spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION (date_key) SELECT * FROM {view}")
+    # the table carries partitionOverwriteMode=dynamic, so only the dates in
+    # ``fresh`` are replaced, whatever the session's default mode is
+    fresh.write.option("partitionOverwriteMode", "dynamic").insertInto(table, overwrite=True)
     emptied = dates.join(fresh.select("date_key").distinct(), "date_key", "left_anti")
     for row in emptied.collect():
         day = row["date_key"].isoformat()
         spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION (date_key = DATE'{day}') "
                   "SELECT CAST(NULL AS STRING), CAST(NULL AS BIGINT), CAST(NULL AS BIGINT), "
                   "CAST(NULL AS DOUBLE) WHERE false")
-    spark.catalog.dropTempView(view)
 
 
 def read_revenue_view(spark: SparkSession, table: str) -> DataFrame:

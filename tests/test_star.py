@@ -21,3 +21,31 @@ from tests.conftest import assert_same_rows, duck_rows
 ])
 def test_matches_duckdb(spark, mid_dir, func, sql):
     assert_same_rows(func(spark, mid_dir), duck_rows(mid_dir, sql))
+
+
+def test_refresh_drops_emptied_dates_and_keeps_others(spark, small_dir, tmp_path):
+    from pyspark.sql import functions as F
+    from quayside.operators import star
+    from quayside.operators.revenue import known_product_items
+    from quayside.plans import star_load
+    from quayside.sources.tables import read_table
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "static")
+    try:
+        items = read_table(spark, small_dir, "raw_order_items")
+        products = read_table(spark, small_dir, "raw_products")
+        fact = star.fact_order_items(known_product_items(items, products))
+        dim_p = star.dim_product(products)
+        table = star_load.create_revenue_view(spark, fact, dim_p, star.dim_date(fact),
+                                              str(tmp_path / "star"))
+        days = sorted(r.dt for r in fact.select("dt").distinct().collect())
+        gone, kept = days[0], days[1:]
+        before = {tuple(r) for r in star_load.read_revenue_view(spark, table)
+                  .where(F.col("date_key") != gone).collect()}
+        touched = spark.createDataFrame([(gone,)], "dt date")
+        star_load.refresh_revenue_view(spark, table, fact.where(F.col("dt") != gone), dim_p,
+                                       touched)
+        after = star_load.read_revenue_view(spark, table).collect()
+        assert {r.date_key for r in after} == set(kept)
+        assert {tuple(r) for r in after} == before
+    finally:
+        spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
