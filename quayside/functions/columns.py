@@ -93,3 +93,22 @@ def raw_object_key(dataset: Column, dt: Column, file_name: Column) -> Column:
     """``raw/<dataset>/dt=<yyyy-MM-dd>/<file name>``."""
     return F.concat(F.lit("raw/"), dataset, F.lit("/dt="), F.date_format(dt, "yyyy-MM-dd"),
                     F.lit("/"), file_name)
+
+
+def line_total(quantity: Column | str, unit_price: Column | str) -> Column:
+    """round(quantity x unit price, 2) half up, computed in decimals with the
+    price taken to the cent, returned as DOUBLE."""
+    q = F.col(quantity) if isinstance(quantity, str) else quantity
+    p = F.col(unit_price) if isinstance(unit_price, str) else unit_price
+    exact = q.cast("decimal(20,0)") * p.try_cast("decimal(18,2)")
+    return F.round(exact, 2).cast("double")
+
+
+def timestamp_text(base: Column | str, offset_seconds: Column | str,
+                   millis: bool = False) -> Column:
+    """A TIMESTAMP_NTZ moved by a number of seconds (fractions allowed) and
+    printed as ``yyyy-MM-dd HH:mm:ss`` or, with ``millis``, with ``.SSS``."""
+    b = F.col(base) if isinstance(base, str) else base
+    s = F.col(offset_seconds) if isinstance(offset_seconds, str) else offset_seconds
+    moved = b + F.make_dt_interval(secs=s.cast("decimal(18,6)"))
+    return F.date_format(moved, "yyyy-MM-dd HH:mm:ss.SSS" if millis else "yyyy-MM-dd HH:mm:ss")

@@ -1,0 +1,68 @@
+"""Small relational helpers used by the jobs and reports.
+
+They fix the lake's conventions on top of plain DataFrame calls: unions go by
+column name, limits always come with a total order, and joins that would
+produce two ``unit_price`` columns rename the product's one.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+
+def project_rename(df: DataFrame, columns: Mapping[str, str] | Sequence[str]) -> DataFrame:
+    """Keep the given columns in the given order; a mapping renames
+    ``source -> target``."""
+    if isinstance(columns, Mapping):
+        return df.select(*[F.col(src).alias(dst) for src, dst in columns.items()])
+    return df.select(*columns)
+
+
+def filter_not_null(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Rows where every listed column is present (pushed to the scan as
+    ``IsNotNull`` filters)."""
+    cond = F.lit(True)
+    for c in columns:
+        cond = cond & F.col(c).isNotNull()
+    return df.where(cond)
+
+
+def sort_rows(df: DataFrame, columns: Sequence[str | Column]) -> DataFrame:
+    """Ascending total sort (range-partitioned by Spark, not one task)."""
+    return df.orderBy(*columns)
+
+
+def limit_rows(df: DataFrame, n: int, order_by: Sequence[str | Column]) -> DataFrame:
+    """The first ``n`` rows in a stated order.  An order is required so the
+    result does not depend on partitioning; Spark plans it as a top-k in which
+    every task keeps only its own ``n`` best rows."""
+    if not order_by:
+        raise ValueError("limit_rows needs an order")
+    return df.orderBy(*order_by).limit(n)
+
+
+def union_all(*frames: DataFrame, allow_missing: bool = False) -> DataFrame:
+    """Append frames by column name, keeping duplicates; with
+    ``allow_missing`` a column a frame lacks is null there."""
+    out = frames[0]
+    for frame in frames[1:]:
+        out = out.unionByName(frame, allowMissingColumns=allow_missing)
+    return out
+
+
+def fill_null(df: DataFrame, value, columns: Sequence[str] | None = None) -> DataFrame:
+    """Replace nulls with a constant in the given (or all matching) columns."""
+    return df.fillna(value, subset=list(columns) if columns else None)
+
+
+def join_left_products(items: DataFrame, products: DataFrame) -> DataFrame:
+    """Order lines left-joined to product rows on ``product_id``; lines without
+    a product keep null product columns, and the product's ``unit_price``
+    becomes ``list_price`` so it does not clash with the line's price."""
+    right = products.withColumnRenamed("unit_price", "list_price")
+    extra = [c for c in right.columns if c != "product_id" and c not in items.columns]
+    return items.join(right.select("product_id", *extra), "product_id", "left") \
+        .select(*items.columns, *extra)

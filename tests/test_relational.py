@@ -1,0 +1,63 @@
+"""Relational helpers and scalar functions on small rows built here."""
+
+import datetime as dt
+
+import pytest
+from pyspark.sql import functions as F
+
+from quayside.functions.columns import line_total, timestamp_text
+from quayside.operators import relational as rel
+
+
+@pytest.fixture()
+def items(spark):
+    # made-up order lines for the test, including a null product and a retired id
+    return spark.createDataFrame(
+        [("o1", "P1", 2, 19.99), ("o1", "P2", 1, 5.0), ("o2", None, 3, 1.005),
+         ("o3", "P9", 1, None), ("o3", "P9", 1, None)],
+        "order_id string, product_id string, quantity bigint, unit_price double")
+
+
+@pytest.fixture()
+def products(spark):
+    return spark.createDataFrame([("P1", "Lamp", 21.0), ("P2", "Mug", 5.5)],
+                                 "product_id string, product_name string, unit_price double")
+
+
+def test_left_join_keeps_unmatched_and_renames_price(items, products):
+    out = rel.join_left_products(items, products)
+    assert out.columns == ["order_id", "product_id", "quantity", "unit_price",
+                           "product_name", "list_price"]
+    rows = out.collect()
+    assert len(rows) == 5
+    assert {r.list_price for r in rows if r.product_id == "P1"} == {21.0}
+    assert all(r.product_name is None for r in rows if r.product_id in (None, "P9"))
+
+
+def test_projection_filter_union_fill_limit(spark, items):
+    renamed = rel.project_rename(items, {"order_id": "oid", "quantity": "qty"})
+    assert renamed.columns == ["oid", "qty"]
+    assert rel.filter_not_null(items, ["product_id", "unit_price"]).count() == 2
+    both = rel.union_all(items, items.drop("unit_price"), allow_missing=True)
+    assert both.count() == 10 and both.where(F.col("unit_price").isNull()).count() == 7
+    filled = rel.fill_null(items, 0.0, ["unit_price"])
+    assert filled.where(F.col("unit_price").isNull()).count() == 0
+    top = rel.limit_rows(items, 2, [F.col("order_id").desc(), "product_id"]).collect()
+    assert [r.order_id for r in top] == ["o3", "o3"]
+    with pytest.raises(ValueError):
+        rel.limit_rows(items, 2, [])
+    ordered = rel.sort_rows(items, ["order_id", "product_id"]).collect()
+    assert [r.order_id for r in ordered] == sorted(r.order_id for r in ordered)
+
+
+def test_line_total_is_exact_to_the_cent(spark, items):
+    got = [r.t for r in items.select(line_total("quantity", "unit_price").alias("t")).collect()]
+    assert got[:3] == [39.98, 5.0, 3.03] and got[3] is None
+
+
+def test_timestamp_text(spark):
+    df = spark.createDataFrame([(dt.datetime(2026, 7, 5, 23, 59, 59), 1.25)],
+                               "base timestamp_ntz, off double")
+    row = df.select(timestamp_text("base", "off").alias("s"),
+                    timestamp_text("base", "off", millis=True).alias("ms")).first()
+    assert row.s == "2026-07-06 00:00:00" and row.ms == "2026-07-06 00:00:00.250"
