@@ -28,7 +28,8 @@ def register_external_tables(spark: SparkSession, database: str, lake_root: str,
     Rerunning is safe: existing tables are kept (or re-pointed when their
     folder moved) and partitions written since the last run are recovered.
     """
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} "
+              f"LOCATION '{lake_root.rstrip('/')}/_catalog/{database}.db'")
     names = []
     for dataset in datasets:
         table = f"{database}.{dataset}"
