@@ -10,7 +10,7 @@ from quayside.sources.tables import RAW_TABLES, read_table
 SCAN_REPORT_DATE = "2026-07-09"
 
 # Column names and SQL types of the raw tables, in table order; used to spell
-# out the reference SQL of the profiles below.
+# out the DuckDB statements of the profiles below.
 RAW_COLUMNS = {
     "raw_customers": [("customer_id", "string"), ("customer_name", "string"),
                       ("email", "string"), ("country", "string"), ("dt", "date"),
