@@ -124,3 +124,33 @@ def inconsistent_line_totals(items: DataFrame) -> DataFrame:
 def inconsistent_line_totals_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Order lines whose line total does not match quantity x price."""
     return inconsistent_line_totals(read_table(spark, tables_dir, "raw_order_items"))
+
+
+# Rows landing more than this many days after the order date count as late.
+LATE_AFTER_DAYS = 3
+
+ORDERS_BY_BUSINESS_DATE_SQL = f"""
+WITH p AS ({PARSE_ORDER_TIMESTAMPS_SQL})
+SELECT order_date, count(*)::BIGINT AS order_rows,
+       count(DISTINCT order_id)::BIGINT AS distinct_orders,
+       count(DISTINCT dt)::BIGINT AS landing_days,
+       count_if(lag_days > 3)::BIGINT AS late_rows
+FROM p WHERE order_date IS NOT NULL GROUP BY 1
+"""
+
+
+def orders_by_business_date(orders: DataFrame) -> DataFrame:
+    """Order rows per order date (parsed from the order time) rather than per
+    landing date: rows, distinct orders, how many landing dates they arrived
+    on, and how many arrived more than ``LATE_AFTER_DAYS`` days late."""
+    parsed = parsed_order_times(orders).where(F.col("order_date").isNotNull())
+    return parsed.groupBy("order_date").agg(
+        F.count(F.lit(1)).alias("order_rows"),
+        F.countDistinct("order_id").alias("distinct_orders"),
+        F.countDistinct("dt").alias("landing_days"),
+        F.count_if(F.col("lag_days") > LATE_AFTER_DAYS).cast("bigint").alias("late_rows"))
+
+
+def orders_by_business_date_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Order volume by the date orders were placed, with late arrivals."""
+    return orders_by_business_date(read_table(spark, tables_dir, "raw_orders"))

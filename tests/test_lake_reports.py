@@ -57,3 +57,9 @@ def test_sample_is_exact_and_repeatable(spark, mid_dir):
     population = Counter(customers.collect())
     assert all(population[row] >= n for row, n in Counter(first).items())
     assert sample_rows(customers.limit(30), 100, 7).count() == 30
+
+
+def test_orders_by_business_date(spark, mid_dir, odd_dir):
+    for folder in (mid_dir, odd_dir):
+        assert_same_rows(lr.orders_by_business_date_report(spark, folder),
+                         duck_rows(folder, lr.ORDERS_BY_BUSINESS_DATE_SQL))
