@@ -79,15 +79,6 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-def local_path(uri: str) -> str:
-    """Strip a ``file:`` scheme so local tools can open the path."""
-    if uri.startswith("file://"):
-        return uri[len("file://"):]
-    if uri.startswith("file:"):
-        return uri[len("file:"):]
-    return uri
-
-
 
 
 
@@ -120,5 +111,5 @@ def ship_package(spark: SparkSession) -> None:
     _SHIPPED.add(app)
 
 
-__all__ = ["build_session", "checkpoint_root", "work_dir", "path_exists", "local_path",
+__all__ = ["build_session", "checkpoint_root", "work_dir", "path_exists",
            "ship_package", "LAKE_CONF"]

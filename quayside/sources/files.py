@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from quayside.session import path_exists
+
 # Declared superset schemas of the raw datasets as they sit in the files.
 CUSTOMER_FIELDS = T.StructType([
     T.StructField("customer_id", T.StringType()),
@@ -183,7 +185,7 @@ def scan_manifest(spark: SparkSession, entries: DataFrame, root: str, fmt: str,
     paths = []
     for row in listed.orderBy("url").collect():
         path = f"{root.rstrip('/')}/{row['url']}"
-        if _exists(spark, path):
+        if path_exists(spark, path):
             paths.append(path)
         elif row["m"] == 1:
             raise FileNotFoundError(f"mandatory manifest file is missing: {path}")
@@ -195,9 +197,3 @@ def scan_manifest(spark: SparkSession, entries: DataFrame, root: str, fmt: str,
         return scan_jsonl(spark, paths, schema, base_path)
     return spark.read.schema(schema).option("basePath", base_path or root).parquet(*paths)
 
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hpath))
