@@ -153,12 +153,13 @@ def sink_partitioned(df: DataFrame, path: str, keys: list[str] | tuple[str, ...]
     """Parquet partitioned by ``keys``; only the partitions present in ``df``
     are replaced, so reruns are idempotent and other partitions stay.
 
-    Rows are not repartitioned by the keys: a date can hold a large share of
-    all rows, and clustering it into one task would serialize the write.  Each
-    task sorts its rows by the keys and writes one file per key it holds.
+    Rows are clustered with Spark's ``REBALANCE`` hint on the keys: adaptive
+    execution splits a key holding a large share of the rows (a busy date)
+    over several tasks and merges small ones, so each partition folder gets a
+    few files near the advisory size instead of one file per task per key.
     """
     keys = list(keys)
-    data = df
+    data = df.hint("rebalance", *keys) if keys else df
     if sort_within:
         data = data.sortWithinPartitions(*keys, *sort_within)
     (data.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
