@@ -11,10 +11,11 @@ handling; the aggregates combine map-side before any shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside.functions.columns import money_sum
+from quayside.operators.ordering import number_rows
 from quayside.sources.tables import current_snapshot
 
 
@@ -92,14 +93,15 @@ def category_revenue(fact: DataFrame, dim_product: DataFrame) -> DataFrame:
 def top_categories(items: DataFrame, products: DataFrame, k: int | None = None) -> DataFrame:
     """Categories ranked by revenue over all lines with a known, non-null category.
 
-    Ranking runs over the aggregated categories only (one row each); the
-    optional ``k`` keeps the best ``k``.
+    Ranks are positions in a range-partitioned sort of the aggregated
+    categories (no single-partition window); the optional ``k`` keeps the
+    best ``k``.
     """
     cats = current_product_categories(products).where(F.col("category").isNotNull())
     revenue = (items.select("product_id", "line_total").join(cats, "product_id", "inner")
                .groupBy("category").agg(money_sum("line_total").alias("revenue")))
-    order = Window.orderBy(F.col("revenue").desc_nulls_last(), F.col("category").asc())
-    ranked = revenue.withColumn("rank", F.row_number().over(order).cast("int"))
+    order = [F.col("revenue").desc_nulls_last(), F.col("category").asc()]
+    ranked = number_rows(revenue, order, "rank").withColumn("rank", F.col("rank").cast("int"))
     if k is not None:
         ranked = ranked.where(F.col("rank") <= k)
     return ranked.select("category", "revenue", "rank")
