@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quayside.operators import distribution, profiling
-from quayside.sources.tables import RAW_TABLES, read_table
+from quayside.sources.tables import RAW_TABLES, current_snapshot, read_table
 
 SCAN_REPORT_DATE = "2026-07-09"
 
@@ -184,3 +185,43 @@ def partition_scan_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def order_volume_by_day_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Order rows and distinct orders per landing date."""
     return profiling.order_volume_by_day(read_table(spark, tables_dir, "raw_orders"))
+
+
+# A category's canonical spelling: HTML '&amp;' and the word 'and' (any case)
+# read as '&', runs of spaces or tabs become one space, ends are trimmed, and
+# letters are lower-cased.
+CATEGORY_SPELLING_VARIANTS_SQL = r"""
+WITH cur AS (SELECT category FROM raw_products
+             WHERE dt = (SELECT max(dt) FROM raw_products) AND category IS NOT NULL),
+c AS (
+  SELECT category,
+         lower(trim(regexp_replace(
+           regexp_replace(replace(category, '&amp;', '&'), '(?i)\band\b', '&', 'g'),
+           '\s+', ' ', 'g'))) AS canonical_category
+  FROM cur)
+SELECT canonical_category, category, count(*)::BIGINT AS products,
+       (count(*) OVER (PARTITION BY canonical_category))::BIGINT AS variants
+FROM (SELECT canonical_category, category FROM c) GROUP BY 1, 2
+"""
+
+
+def canonical_category(col: str = "category") -> Column:
+    """The canonical spelling of a category (see the SQL above)."""
+    text = F.replace(F.col(col), F.lit("&amp;"), F.lit("&"))
+    text = F.regexp_replace(text, r"(?i)\band\b", "&")
+    text = F.regexp_replace(text, r"\s+", " ")
+    return F.lower(F.trim(text))
+
+
+def category_spelling_variants_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each exact category text of the current product snapshot with its
+    canonical spelling, its product rows, and how many spellings share that
+    canonical form."""
+    products = current_snapshot(read_table(spark, tables_dir, "raw_products"))
+    spelled = (products.where(F.col("category").isNotNull())
+               .select("category", canonical_category().alias("canonical_category"))
+               .groupBy("canonical_category", "category")
+               .agg(F.count(F.lit(1)).alias("products")))
+    variants = spelled.groupBy("canonical_category").agg(F.count(F.lit(1)).alias("variants"))
+    return spelled.join(variants, "canonical_category").select(
+        "canonical_category", "category", "products", "variants")

@@ -46,3 +46,16 @@ def test_density_matches_brute_force(spark, small_dir):
         want = np.exp(-0.5 * ((g - values) / h) ** 2).sum() / (n * h * math.sqrt(2 * math.pi))
         assert math.isclose(got[k][0], g, rel_tol=1e-12)
         assert math.isclose(got[k][1], want, rel_tol=1e-9)
+
+
+def test_category_spelling_variants(spark, mid_dir, odd_dir):
+    for folder in (mid_dir, odd_dir):
+        assert_same_rows(pr.category_spelling_variants_report(spark, folder),
+                         duck_rows(folder, pr.CATEGORY_SPELLING_VARIANTS_SQL))
+
+
+def test_canonical_category_rules(spark):
+    df = spark.createDataFrame([("Home &amp; Kitchen",), ("home and\tkitchen",),
+                                ("  HOME  &  KITCHEN ",), ("Brandy",)], "category string")
+    got = [r.c for r in df.select(pr.canonical_category().alias("c")).collect()]
+    assert got == ["home & kitchen", "home & kitchen", "home & kitchen", "brandy"]
