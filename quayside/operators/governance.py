@@ -131,3 +131,35 @@ def visible_columns(columns: list[str], table_tags: dict[str | None, set[str]],
 def govern_columns(df: DataFrame, tags: DataFrame, table: str, policy: UserPolicy) -> DataFrame:
     """Drop the columns whose tag the user's roles lack."""
     return df.select(*visible_columns(df.columns, effective_tags(tags, table), policy.tags))
+
+
+def governed_reads(df: DataFrame, schema: str, table: str, policies: list[UserPolicy],
+                   masks: DataFrame, user_col: str = "user_name") -> DataFrame:
+    """Every permitted user's view of a table in one pass.
+
+    Each row is repeated once per user who may read the table, carrying that
+    user's masks; users without access add no rows.  The list of users comes
+    from the small grants table and travels with the plan as a literal array,
+    so the table is scanned once however many users there are.
+    """
+    readers = [p for p in policies if p.may_read(schema, table)]
+    per_user = [(p.user, column_masks(masks, table, p.roles)) for p in readers]
+    masked = sorted({c for _, m in per_user for c in m if c in df.columns})
+    if not per_user:
+        return df.select(F.lit(None).cast("string").alias(user_col), "*").where(F.lit(False))
+    entries = F.array(*[
+        F.struct(F.lit(user).alias(user_col),
+                 *[F.lit(c in m).alias(f"_has_{i}") for i, c in enumerate(masked)],
+                 *[F.lit(m.get(c)).cast("string").alias(f"_mask_{i}")
+                   for i, c in enumerate(masked)])
+        for user, m in per_user])
+    expanded = df.select("*", F.inline(entries))
+    out = [F.col(user_col)]
+    for c in df.columns:
+        if c in masked:
+            i = masked.index(c)
+            out.append(F.when(F.col(f"_has_{i}"), F.col(f"_mask_{i}").cast(df.schema[c].dataType))
+                       .otherwise(F.col(c)).alias(c))
+        else:
+            out.append(F.col(c))
+    return expanded.select(*out)

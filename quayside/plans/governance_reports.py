@@ -64,51 +64,30 @@ def _dim_customer(spark: SparkSession, tables_dir: str) -> DataFrame:
         "customer_id", "customer_name", "email", "country")
 
 
-def _union(frames: list[DataFrame], empty_schema: str, spark: SparkSession) -> DataFrame:
-    if not frames:
-        return spark.createDataFrame([], empty_schema)
-    out = frames[0]
-    for frame in frames[1:]:
-        out = out.unionByName(frame)
-    return out
-
-
-def readable_views(spark: SparkSession, tables_dir: str,
-                   dim: DataFrame) -> list[tuple[str, DataFrame]]:
-    """(user, governed view of ``dim``) for every user allowed to read it."""
+def _policies(spark: SparkSession, tables_dir: str):
     grants = read_table(spark, tables_dir, "access_grants")
     masks = read_table(spark, tables_dir, "mask_policies")
-    views = []
-    for user, policy in governance.resolve_policies(grants).items():
-        try:
-            views.append((user, governance.governed_read(dim, STAR_SCHEMA, "dim_customer",
-                                                         policy, masks)))
-        except governance.AccessDenied:
-            continue
-    return views
+    return list(governance.resolve_policies(grants).values()), masks
 
 
 def governed_customer_read_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every permitted user's read of the customer dimension, masks applied."""
-    dim = _dim_customer(spark, tables_dir)
-    frames = [view.select(F.lit(user).alias("user_name"), "*")
-              for user, view in readable_views(spark, tables_dir, dim)]
-    return _union(frames, "user_name string, customer_id string, customer_name string, "
-                          "email string, country string", spark)
+    policies, masks = _policies(spark, tables_dir)
+    return governance.governed_reads(_dim_customer(spark, tables_dir), STAR_SCHEMA,
+                                     "dim_customer", policies, masks)
 
 
 def governed_customer_preview_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each permitted user's first ten customers by id, masks applied.
 
     The ten rows are taken once (a top-k over the dimension, each task keeping
-    its own ten) and then projected per user.
+    its own ten) and then repeated per user.
     """
     top = (_dim_customer(spark, tables_dir).orderBy("customer_id").limit(PREVIEW_ROWS)
            .withColumn("rank", F.row_number().over(Window.orderBy("customer_id")).cast("int")))
-    frames = [view.select(F.lit(user).alias("user_name"), "rank", "customer_name", "email")
-              for user, view in readable_views(spark, tables_dir, top)]
-    return _union(frames, "user_name string, rank int, customer_name string, email string",
-                  spark)
+    policies, masks = _policies(spark, tables_dir)
+    views = governance.governed_reads(top, STAR_SCHEMA, "dim_customer", policies, masks)
+    return views.select("user_name", "rank", "customer_name", "email")
 
 
 def governed_visible_columns_report(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -58,3 +58,22 @@ def test_visible_columns_follow_tags(spark, mid_dir):
     for (user, table, col) in seen:
         if table in ("customers", "dim_customer") and col == "email":
             assert "data_sensitivity=PII" in governance.resolve_policies(grants)[user].tags
+
+
+def test_one_pass_reads_equal_per_user_reads(spark, mid_dir):
+    grants = read_table(spark, mid_dir, "access_grants")
+    masks = read_table(spark, mid_dir, "mask_policies")
+    dim = gr._dim_customer(spark, mid_dir)
+    policies = list(governance.resolve_policies(grants).values())
+    together = governance.governed_reads(dim, "retail_star", "dim_customer", policies, masks)
+    one_by_one = []
+    for p in policies:
+        try:
+            view = governance.governed_read(dim, "retail_star", "dim_customer", p, masks)
+        except governance.AccessDenied:
+            continue
+        one_by_one += [(p.user, *r) for r in view.collect()]
+    assert sorted(map(tuple, together.collect()), key=str) == sorted(one_by_one, key=str)
+    nobody = governance.governed_reads(dim, "retail_star", "dim_customer",
+                                       [governance.UserPolicy("nobody")], masks)
+    assert nobody.count() == 0 and nobody.columns[0] == "user_name"
