@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quayside.functions.columns import date_parts
@@ -193,3 +193,32 @@ def revenue_by_date_category(fact: DataFrame, products: DataFrame,
               .join(F.broadcast(dates.select("date_key")),
                     F.col("dt") == F.col("date_key"), "inner"))
     return joined.groupBy("date_key", "category").agg(*revenue_measures(revenue_name="revenue"))
+
+
+def attribute_changes(snapshots: DataFrame, key: str, columns: list[str],
+                      attribute: str, date_col: str = "dt") -> DataFrame:
+    """Keys whose ``attribute`` differs between consecutive snapshots.
+
+    Within each snapshot exact copies are collapsed and only keys with a
+    single version are compared (null keys and conflicting versions are
+    dimension rejects), so each key pairs at most one row with one row.  The
+    previous snapshot of each date comes from the table's distinct snapshot
+    dates, a list bounded by the number of snapshots.  Nulls compare as
+    values: a change from or to null counts.
+    """
+    versions = snapshots.select(date_col, *columns).distinct()
+    single = (versions.groupBy(date_col, key)
+              .agg(F.count(F.lit(1)).alias("_versions"), F.first(attribute).alias(attribute))
+              .where(F.col(key).isNotNull() & (F.col("_versions") == 1))
+              .drop("_versions"))
+    dates = snapshots.select(date_col).distinct()
+    previous = dates.select(
+        F.col(date_col),
+        F.lag(date_col).over(Window.orderBy(date_col)).alias("previous_dt"))
+    current = single.join(F.broadcast(previous), date_col)
+    earlier = single.select(F.col(key), F.col(date_col).alias("previous_dt"),
+                            F.col(attribute).alias(f"previous_{attribute}"))
+    joined = current.join(earlier, [key, "previous_dt"], "inner")
+    return (joined.where(~F.col(attribute).eqNullSafe(F.col(f"previous_{attribute}")))
+            .select(key, "previous_dt", F.col(date_col).alias(date_col),
+                    f"previous_{attribute}", attribute))

@@ -233,3 +233,21 @@ def bucketed_category_revenue(spark: SparkSession, fact_table: str,
     fact = spark.table(fact_table)
     dim = spark.table(dim_table).hint("merge")
     return category_revenue(fact, dim)
+
+
+CUSTOMER_EMAIL_CHANGES_SQL = """
+WITH v AS (SELECT DISTINCT dt, customer_id, customer_name, email, country FROM raw_customers),
+s AS (SELECT dt, customer_id, any_value(email) AS email FROM v WHERE customer_id IS NOT NULL
+      GROUP BY 1, 2 HAVING count(*) = 1),
+d AS (SELECT dt, lag(dt) OVER (ORDER BY dt) AS previous_dt FROM (SELECT DISTINCT dt FROM raw_customers))
+SELECT c.customer_id, d.previous_dt, c.dt, p.email AS previous_email, c.email
+FROM s c JOIN d ON d.dt = c.dt
+JOIN s p ON p.customer_id = c.customer_id AND p.dt = d.previous_dt
+WHERE c.email IS DISTINCT FROM p.email
+"""
+
+
+def customer_email_changes_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customers whose email changed from one snapshot to the next."""
+    customers = read_table(spark, tables_dir, "raw_customers")
+    return star.attribute_changes(customers, "customer_id", star.CUSTOMER_COLUMNS, "email")

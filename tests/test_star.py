@@ -49,3 +49,26 @@ def test_refresh_drops_emptied_dates_and_keeps_others(spark, small_dir, tmp_path
         assert {tuple(r) for r in after} == before
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+
+
+def test_customer_email_changes(spark, mid_dir, odd_dir):
+    for folder in (mid_dir, odd_dir):
+        assert_same_rows(sr.customer_email_changes_report(spark, folder),
+                         duck_rows(folder, sr.CUSTOMER_EMAIL_CHANGES_SQL))
+
+
+def test_email_change_rules(spark):
+    from quayside.operators import star
+    # made-up customer snapshots for the test
+    rows = [("2026-07-08", "C1", "a@x"), ("2026-07-15", "C1", "b@x"),
+            ("2026-07-08", "C2", None), ("2026-07-15", "C2", "c@x"),
+            ("2026-07-08", "C3", "d@x"), ("2026-07-15", "C3", "d@x"), ("2026-07-15", "C3", "d@x"),
+            ("2026-07-08", "C4", "e@x"), ("2026-07-15", "C4", "f@x"), ("2026-07-15", "C4", "g@x"),
+            ("2026-07-15", "C5", "h@x"), ("2026-07-21", "C5", "i@x")]
+    df = spark.createDataFrame(rows, "dt string, customer_id string, email string") \
+        .selectExpr("CAST(dt AS DATE) AS dt", "customer_id", "email")
+    got = {(r.customer_id, str(r.previous_dt), str(r.dt))
+           for r in star.attribute_changes(df, "customer_id", ["customer_id", "email"],
+                                           "email").collect()}
+    assert got == {("C1", "2026-07-08", "2026-07-15"), ("C2", "2026-07-08", "2026-07-15"),
+                   ("C5", "2026-07-15", "2026-07-21")}
