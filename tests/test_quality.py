@@ -1,7 +1,12 @@
 """Quality rules, routing and metrics against DuckDB statements."""
 
+from collections import Counter
+
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
+from quayside.operators import quality
 from quayside.plans import quality_reports as qr
 from tests.conftest import assert_same_rows, duck_rows
 
@@ -25,3 +30,35 @@ def test_odd_rows(spark, odd_dir):
                       (qr.dq_rule_outcomes_report, qr.RULE_OUTCOMES_SQL),
                       (qr.repeated_customer_ids_report, qr.REPEATED_CUSTOMER_IDS_SQL)]:
         assert_same_rows(func(spark, odd_dir), duck_rows(odd_dir, sql))
+
+
+_ids = st.one_of(st.none(), st.sampled_from(["A", "B", "C", "a", "A ", ""]))
+
+
+@settings(max_examples=20, deadline=None)
+@given(st.lists(st.tuples(_ids, _ids), min_size=0, max_size=30))
+def test_rules_match_brute_force(spark, rows):
+    df = spark.createDataFrame(rows, "order_id string, status string")
+    rules = [quality.Rule("IsComplete", "order_id"), quality.Rule("IsComplete", "status"),
+             quality.Rule("IsUnique", "order_id")]
+    counts = Counter(r[0] for r in rows if r[0] is not None)
+    want = Counter()
+    for oid, status in rows:
+        failed = []
+        if oid is None:
+            failed.append('IsComplete "order_id"')
+        if status is None:
+            failed.append('IsComplete "status"')
+        if oid is not None and counts[oid] > 1:
+            failed.append('IsUnique "order_id"')
+        want[(oid, status, "Failed" if failed else "Passed", tuple(failed))] += 1
+    got = Counter((r.order_id, r.status, r.verdict, tuple(r.failed_rules))
+                  for r in quality.row_outcomes(df, rules).collect())
+    assert got == want
+    outcome = {r.rule: (r.failed_rows, r.metric)
+               for r in quality.rule_outcomes(df, rules, "orders").collect()}
+    n = len(rows)
+    for rule in rules:
+        bad = sum(1 for key, c in want.items() if rule.name in key[3] for _ in range(c))
+        assert outcome[rule.name][0] == bad
+        assert outcome[rule.name][1] == (1.0 if n == 0 else (n - bad) / n)
