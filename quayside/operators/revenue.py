@@ -105,3 +105,36 @@ def top_categories(items: DataFrame, products: DataFrame, k: int | None = None)
     if k is not None:
         ranked = ranked.where(F.col("rank") <= k)
     return ranked.select("category", "revenue", "rank")
+
+
+def latest_order_status(orders: DataFrame) -> DataFrame:
+    """One row per non-null order_id with the status of its latest landed row
+    (a correction landing later wins), lower-cased and trimmed.  Rows landed on
+    the same date are ordered by their status text, so the choice is
+    deterministic.  Combined map-side: a busy order id never sits in one task.
+    """
+    status = F.lower(F.trim(F.col("status")))
+    latest = (orders.where(F.col("order_id").isNotNull())
+              .groupBy("order_id")
+              .agg(F.max(F.struct(F.col("dt"), F.coalesce(status, F.lit("")).alias("s"),
+                                  status.isNull().alias("missing"))).alias("last")))
+    return latest.select(
+        "order_id",
+        F.when(F.col("last.missing"), F.lit(None).cast("string"))
+         .otherwise(F.col("last.s")).alias("order_status"))
+
+
+def revenue_by_status(items: DataFrame, products: DataFrame, orders: DataFrame) -> DataFrame:
+    """Daily category revenue split by the order's latest status.
+
+    Lines pair with current product categories as in the daily revenue;
+    a line whose order has no row, or whose latest status is null, counts
+    under ``unknown``.
+    """
+    lines = items.select("dt", "product_id", "order_id", "quantity", "line_total")
+    joined = (lines.join(current_product_categories(products), "product_id", "inner")
+              .join(latest_order_status(orders), "order_id", "left")
+              .withColumn("order_status",
+                          F.coalesce(F.col("order_status"), F.lit("unknown"))))
+    return (joined.groupBy(F.col("dt").alias("order_date"), "category", "order_status")
+            .agg(*revenue_measures()))

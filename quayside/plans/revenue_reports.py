@@ -63,3 +63,32 @@ def top_categories_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     items = read_table(spark, tables_dir, "raw_order_items")
     products = read_table(spark, tables_dir, "raw_products")
     return revenue.top_categories(items, products)
+
+
+NET_REVENUE_BY_CATEGORY_SQL = """
+WITH cur AS (
+  SELECT DISTINCT product_id, category FROM raw_products
+  WHERE dt = (SELECT max(dt) FROM raw_products) AND product_id IS NOT NULL),
+o AS (
+  SELECT order_id,
+         max({'dt': dt, 's': coalesce(lower(trim(status)), ''), 'm': status IS NULL}) AS last
+  FROM raw_orders WHERE order_id IS NOT NULL GROUP BY 1),
+st AS (SELECT order_id, CASE WHEN last.m THEN NULL ELSE last.s END AS order_status FROM o)
+SELECT i.dt AS order_date, c.category, coalesce(st.order_status, 'unknown') AS order_status,
+       count(DISTINCT i.order_id)::BIGINT AS total_orders,
+       sum(i.quantity)::BIGINT AS total_quantity,
+       sum(CAST(i.line_total AS DECIMAL(18,2)))::DOUBLE AS total_revenue
+FROM raw_order_items i JOIN cur c ON i.product_id = c.product_id
+LEFT JOIN st ON st.order_id = i.order_id
+GROUP BY 1, 2, 3
+"""
+
+
+def net_revenue_by_category_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily category revenue split by order status (completed, returned,
+    cancelled, ...), so revenue net of returns and cancellations can be read
+    off directly."""
+    items = read_table(spark, tables_dir, "raw_order_items")
+    products = read_table(spark, tables_dir, "raw_products")
+    orders = read_table(spark, tables_dir, "raw_orders")
+    return revenue.revenue_by_status(items, products, orders)

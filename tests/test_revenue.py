@@ -39,3 +39,21 @@ def test_consumption_job_rerun_replaces(spark, small_dir, tmp_path):
     cj.run_consumption_job(known_product_items(items.where(items.dt == first), products),
                            products, out)
     assert {r.order_date for r in cj.read_consumption(spark, out).collect()} == {first}
+
+
+def test_net_revenue_by_category(spark, mid_dir, odd_dir):
+    for folder in (mid_dir, odd_dir):
+        assert_same_rows(rr.net_revenue_by_category_report(spark, folder),
+                         duck_rows(folder, rr.NET_REVENUE_BY_CATEGORY_SQL))
+
+
+def test_latest_status_wins(spark):
+    from pyspark.sql import functions as F
+    from quayside.operators.revenue import latest_order_status
+    # made-up order rows: a correction lands later with another status
+    df = spark.createDataFrame(
+        [("O1", "Completed", "2026-07-08"), ("O1", "returned", "2026-07-10"),
+         ("O2", None, "2026-07-09"), ("O3", " Cancelled ", "2026-07-09"), (None, "x", "2026-07-09")],
+        "order_id string, status string, dt string").withColumn("dt", F.col("dt").cast("date"))
+    got = {r.order_id: r.order_status for r in latest_order_status(df).collect()}
+    assert got == {"O1": "returned", "O2": None, "O3": "cancelled"}
