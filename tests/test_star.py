@@ -72,3 +72,35 @@ def test_email_change_rules(spark):
                                            "email").collect()}
     assert got == {("C1", "2026-07-08", "2026-07-15"), ("C2", "2026-07-08", "2026-07-15"),
                    ("C5", "2026-07-15", "2026-07-21")}
+
+
+def test_conform_rejects_rule_breaks(spark):
+    from pyspark.errors import PySparkException
+    from quayside.operators import star
+    # made-up dimension rows for the test: one name longer than 200 characters
+    ok = spark.createDataFrame([("C1", "Ana", None, "NA")],
+                               "customer_id string, customer_name string, email string, "
+                               "country string")
+    out = star.conform(ok, star.DIM_CUSTOMER, "dim_customer")
+    assert out.columns == ["customer_id", "customer_name", "email", "city", "state", "country"]
+    assert out.first().country == "NA"
+    too_long = spark.createDataFrame([("C2", "x" * 201, None, "GB")], ok.schema)
+    with pytest.raises(PySparkException, match="dim_customer.customer_name breaks max_length"):
+        star.conform(too_long, star.DIM_CUSTOMER, "dim_customer").collect()
+    no_key = spark.createDataFrame([(None, "Bo", None, "GB")], ok.schema)
+    with pytest.raises(PySparkException, match="customer_id breaks not_null"):
+        star.conform(no_key, star.DIM_CUSTOMER, "dim_customer").collect()
+
+
+def test_dim_customer_is_stored_range_sorted(spark, mid_dir):
+    from pyspark.sql import functions as F
+    stored = sr.load_dim_customer_report(spark, mid_dir)
+    per_file = (stored.withColumn("f", F.input_file_name())
+                .groupBy("f").agg(F.min("customer_id").alias("lo"),
+                                  F.max("customer_id").alias("hi"),
+                                  F.collect_list("customer_id").alias("ids"))
+                .orderBy("lo").collect())
+    for left, right in zip(per_file, per_file[1:]):
+        assert left.hi < right.lo
+    for row in per_file:
+        assert row.ids == sorted(row.ids)
