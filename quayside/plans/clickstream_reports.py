@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.functions.columns import parse_event_ts
+from quayside.functions.columns import parse_event_ts, parse_order_ts
 from quayside.sources.tables import read_table
 
 # Per session: parsed first and last event time, seconds between them, event
@@ -50,3 +50,82 @@ def session_summary(clicks: DataFrame) -> DataFrame:
 def clickstream_session_summary_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per web session: time span, events, and how far down the funnel it got."""
     return session_summary(read_table(spark, tables_dir, "raw_clickstream"))
+
+
+# Checkout sessions per landing date of their first checkout event, and how
+# many were followed by an order of the same customer within one day.
+SESSION_ORDER_CONVERSION_SQL = r"""
+WITH c AS (
+  SELECT session_id, customer_id, dt,
+         CASE WHEN regexp_matches(event_timestamp,
+                                  '^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\.\d{3}$')
+              THEN try_cast(event_timestamp AS TIMESTAMP) END AS t
+  FROM raw_clickstream WHERE lower(event_type) = 'checkout_start'),
+m AS (SELECT session_id, min({'t': t, 'dt': dt, 'c': customer_id}) AS f
+      FROM c WHERE t IS NOT NULL GROUP BY 1),
+s AS (SELECT session_id, f.t AS t, f.dt AS dt, f.c AS customer_id FROM m),
+o AS (
+  SELECT customer_id,
+         CASE WHEN regexp_matches(order_ts, '^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}$')
+              THEN try_cast(replace(order_ts, 'T', ' ') AS TIMESTAMP) END AS ot
+  FROM raw_orders WHERE customer_id IS NOT NULL)
+SELECT s.dt, count(*)::BIGINT AS checkout_sessions,
+       count_if(EXISTS (SELECT 1 FROM o WHERE o.customer_id = s.customer_id
+                        AND o.ot >= s.t AND o.ot <= s.t + INTERVAL 1 DAY))::BIGINT
+         AS converted_sessions
+FROM s GROUP BY 1
+"""
+
+
+def first_checkouts(clicks: DataFrame) -> DataFrame:
+    """Per session with a parseable checkout_start event: the first such
+    event's time, landing date and customer (null for anonymous sessions).
+    A copy of that event landing on two dates counts under the earlier one."""
+    t = parse_event_ts("event_timestamp")
+    events = (clicks.where(F.lower("event_type") == "checkout_start")
+              .select("session_id", "customer_id", "dt", t.alias("t"))
+              .where(F.col("t").isNotNull()))
+    first = events.groupBy("session_id").agg(
+        F.min(F.struct("t", "dt", "customer_id")).alias("first"))
+    return first.select("session_id", F.col("first.t").alias("t"),
+                        F.col("first.dt").alias("dt"),
+                        F.col("first.customer_id").alias("customer_id"))
+
+
+def order_time_bounds(orders: DataFrame) -> DataFrame:
+    """Earliest and latest parsed order time per customer and calendar day."""
+    parsed = orders.select("customer_id", parse_order_ts("order_ts").alias("ot")) \
+        .where(F.col("customer_id").isNotNull() & F.col("ot").isNotNull())
+    return parsed.groupBy("customer_id", F.to_date("ot").alias("day")).agg(
+        F.min("ot").alias("first_ot"), F.max("ot").alias("last_ot"))
+
+
+def session_order_conversion(clicks: DataFrame, orders: DataFrame) -> DataFrame:
+    """Checkout sessions per landing date and how many were followed by an
+    order of the same customer within one day of the first checkout event.
+
+    An order in [t, t + 1 day] exists exactly when the customer's latest
+    order on t's calendar day is at or after t, or their earliest order on
+    the next day is at or before t + 1 day.  Orders are therefore reduced to
+    one row per customer and day before two equi-joins, so a customer with
+    very many sessions and orders never produces session-order pairs.
+    """
+    sessions = first_checkouts(clicks).withColumn("day", F.to_date("t"))
+    bounds = order_time_bounds(orders)
+    same_day = bounds.select("customer_id", "day", F.col("last_ot").alias("same_last"))
+    next_day = bounds.select("customer_id", F.date_sub("day", 1).alias("day"),
+                             F.col("first_ot").alias("next_first"))
+    joined = (sessions.join(same_day, ["customer_id", "day"], "left")
+              .join(next_day, ["customer_id", "day"], "left"))
+    converted = ((F.col("same_last") >= F.col("t"))
+                 | (F.col("next_first") <= F.col("t") + F.expr("INTERVAL 1 DAY")))
+    return joined.groupBy("dt").agg(
+        F.count(F.lit(1)).alias("checkout_sessions"),
+        F.count_if(F.coalesce(converted, F.lit(False))).cast("bigint")
+         .alias("converted_sessions"))
+
+
+def session_order_conversion_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Checkout sessions per landing date and how many led to an order."""
+    return session_order_conversion(read_table(spark, tables_dir, "raw_clickstream"),
+                                    read_table(spark, tables_dir, "raw_orders"))
