@@ -92,11 +92,11 @@ def fit_non_negative_pu(positive: list[np.ndarray], unlabelled: list[np.ndarray]
 def _distinct_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         yield pd.DataFrame({"positive": batch["positive"], "words": [
-            np.unique(word_hashes(t, ALPHANUMERIC)).view(np.int64) for t in batch["text"]]})
+            np.unique(word_hashes(t, ALPHANUMERIC)).tobytes() for t in batch["text"]]})
 
 
 def train_toxicity(docs: DataFrame, labels: DataFrame, max_positive: int = 3000,
-                   max_unlabelled: int = 9000, prior: float | None = None) -> ToxicityModel:
+                   max_unlabelled: int = 6000, prior: float | None = None) -> ToxicityModel:
     """Learn from at most ``max_positive`` texts labelled toxic and ``max_unlabelled``
     others, labels unseen, both drawn by hash; held-out documents take no part.
 
@@ -116,8 +116,8 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, max_positive: int = 3000,
     # Both samples are bounded by the arguments, so this side always fits.
     sample = (docs.select("doc_id", "text").dropna().join(F.broadcast(drawn), "doc_id")
               .select("positive", "text")
-              .mapInPandas(_distinct_words, "positive boolean, words array<bigint>").toPandas())
-    words = [np.asarray(w, np.int64).view(np.uint64) for w in sample["words"]]
+              .mapInPandas(_distinct_words, "positive boolean, words binary").toPandas())
+    words = [np.frombuffer(w, np.uint64) for w in sample["words"]]
     return fit_non_negative_pu([w for w, p in zip(words, sample["positive"]) if p],
                                [w for w, p in zip(words, sample["positive"]) if not p], prior)
 
