@@ -33,13 +33,16 @@ MODEL_FILE = "piece_bpe_32k.model"
 class PieceTokenizer:
     """Encoder and decoder for a BPE model with byte fallback and no normalisation."""
 
-    #: Entries kept of words and of pairs; both are emptied when full.
-    MAX_KEPT = 800_000
+    #: Entries kept of each generation of words, and of pairs.
+    MAX_KEPT = 300_000
+    #: Stands for the piece before the first one.
+    START = 2 ** 32
 
     def __init__(self, model: bytes):
         library = sentencepiece.SentencePieceProcessor(model_proto=model)
         ids = range(library.get_piece_size())
-        names = [library.id_to_piece(i) for i in ids]
+        self.size = library.get_piece_size()
+        self.names = names = [library.id_to_piece(i) for i in ids]
         self.byte_ids = {int(names[i][3:5], 16): i for i in ids if library.is_byte(i)}
         if len(self.byte_ids) != 256:
             raise ValueError("the model has no byte fallback")
@@ -53,8 +56,9 @@ class PieceTokenizer:
         self.partial = np.array([library.is_byte(i) and int(names[i][3:5], 16) > 127
                                  for i in ids])
         self.automaton = ahocorasick.Automaton()
-        for piece in self.ids:
-            self.automaton.add_word(piece, piece)
+        self.lengths = [*map(len, names)]
+        for piece, i in self.ids.items():
+            self.automaton.add_word(piece, (i, len(piece)))
         self.automaton.make_automaton()
         # Merges stay inside a piece, so a text can be cut where no piece goes on: before a
         # run of spaces, around a line feed, and after the last letter of a word.
@@ -62,7 +66,8 @@ class PieceTokenizer:
         self.parts = re.compile(r"(?s).+" if any(map(inner.search, self.ids)) else
                                 f"\n|{SPACE}*[^{LETTERS}{SPACE}\n]*[{LETTERS}]*")
         self.words: dict[str, bytes] = {}
-        self.pairs: dict[tuple[str, str], bool] = {}
+        self.old_words: dict[str, bytes] = {}
+        self.pairs: dict[int, bool] = {}
         self.edges: dict[tuple[str, int], list[tuple[str, float]] | None] = {}
 
     def _merge(self, text: str) -> tuple[list[str], tuple[str, str] | None]:
@@ -121,36 +126,41 @@ class PieceTokenizer:
             else:
                 j += 1
 
-    def _compatible(self, left: str, right: str) -> bool:
-        """Whether the two pieces stay apart; with no ``left``, whether one is a piece alone."""
-        known = self.pairs.get((left, right))
-        if known is None:
-            if len(self.pairs) >= self.MAX_KEPT:
-                self.pairs.clear()
-            known = self._apart(left, right) if left else self._merge(right)[0] == [right]
-            self.pairs[left, right] = known
-        return known
+    def _compatible(self, before: int, piece: int) -> bool:
+        """Whether two pieces stay apart; with START before, whether one is a piece alone."""
+        if len(self.pairs) >= self.MAX_KEPT:
+            self.pairs.clear()
+        right = self.names[piece]
+        if before == self.START:
+            fits = self._merge(right)[0] == [right]
+        else:
+            fits = self._apart(self.names[before] if before >= 0 else chr(-1 - before), right)
+        self.pairs[before * self.size + piece] = fits
+        return fits
 
     def _encode_part(self, text: str) -> bytes:
         """The ids of a part of a text, as the bytes of 32-bit numbers."""
-        # The last piece of the prefix up to each character; one that ends no piece stands alone.
-        last, found, pairs = list(text), -1, self.pairs
-        for end, piece in self.automaton.iter(text):
+        # The last piece of the prefix up to each character.  A character that ends no piece
+        # stands alone, as a negative number.
+        last = [-1 - ord(c) for c in text]
+        found, known, size = -1, self.pairs.get, self.size
+        for end, (piece, length) in self.automaton.iter(text):
             if end == found:
                 continue
-            start = end + 1 - len(piece)
-            before = last[start - 1] if start else ""
-            fits = pairs.get((before, piece))
+            before = last[end - length] if end >= length else self.START
+            fits = known(before * size + piece)
             if self._compatible(before, piece) if fits is None else fits:
                 last[end], found = piece, end
         ids: list[int] = []
-        end = len(text)
-        while end:
-            piece = last[end - 1]
-            known = self.ids.get(piece)
-            ids += ([known] if known is not None
-                    else [self.byte_ids[b] for b in reversed(piece.encode("utf-8"))])
-            end -= len(piece)
+        end = len(text) - 1
+        while end >= 0:
+            piece = last[end]
+            if piece >= 0:
+                ids.append(piece)
+                end -= self.lengths[piece]
+            else:
+                ids += [self.byte_ids[b] for b in reversed(text[end].encode("utf-8"))]
+                end -= 1
         return array("i", ids[::-1]).tobytes()
 
     def encode(self, text: str | None) -> np.ndarray:
@@ -159,9 +169,14 @@ class PieceTokenizer:
         for part in self.parts.findall(SPACE + text.replace(" ", SPACE)) if text else ():
             ids = words.get(part)
             if ids is None:
+                # Words found again since the last change of generations stay.
+                ids = self.old_words.get(part)
+                if ids is None:
+                    ids = self._encode_part(part)
                 if len(words) >= self.MAX_KEPT:
-                    words.clear()
-                ids = words[part] = self._encode_part(part)
+                    self.old_words, self.words = words, {}
+                    words = self.words
+                words[part] = ids
             out.append(ids)
         return np.frombuffer(b"".join(out), np.int32)
 

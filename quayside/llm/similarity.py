@@ -33,6 +33,7 @@ from quayside.sources.tables import read_table
 
 #: Sizes whose ratio is below this share a number of classes.
 LEVEL_RATIO = 1.3
+MARKS = 2 ** 20
 
 
 def class_digests(shingles: np.ndarray, percent: int) -> np.ndarray:
@@ -242,6 +243,11 @@ def _region_links(texts: DataFrame, measured: DataFrame, regions: DataFrame, siz
         apart = label != np.arange(len(label))
         return pd.DataFrame({"a": names[apart], "b": names[label[apart]]})
 
+    # Few documents are in a region.  A filter of at most MARKS marks, small enough to send to
+    # every task, keeps most others from being moved for the join.
+    mark = F.pmod("text_id", F.lit(MARKS))
+    marks = placed.select(F.pmod("_text", F.lit(MARKS)).alias("_mark")).distinct()
+    texts = texts.join(F.broadcast(marks), mark == F.col("_mark"), "left_semi")
     return (texts.join(placed, (F.col("text_id") == F.col("_text"))
                        & F.col("doc_id").eqNullSafe(F.col("_id")))
             .select("component", "set_id", "parts", "text")
