@@ -13,13 +13,15 @@ from __future__ import annotations
 import os
 import re
 from array import array
+from collections.abc import Iterator
 
 import ahocorasick
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from quayside.session import ship_package
 from quayside.sources.tables import read_table
@@ -27,6 +29,7 @@ from quayside.sources.tables import read_table
 SPACE = "▁"
 # ASCII letters, and the alphabets from U+00C0 up to the general punctuation.
 LETTERS = "A-Za-z\u00C0-\u1FFF"
+SLICE_ROWS = 256
 MODEL_FILE = "piece_bpe_32k.model"
 
 
@@ -204,38 +207,38 @@ def read_model(path: str | None = None) -> bytes:
         return file.read()
 
 
-def encode_texts(docs: DataFrame, model: bytes) -> DataFrame:
-    """``docs`` with ``tokens``, the ids of the whole ``text``.
+def encode_texts(docs: DataFrame, model: bytes, decoded: bool = False) -> DataFrame:
+    """``docs`` with ``tokens``, the ids of the whole text, in place of ``text``.
 
-    A null or empty text has none.  A column of this name is replaced.
+    A null or empty text has none.  With ``decoded`` a column of that name holds
+    the text that the ids stand for.  Other columns of these names are replaced.
     """
     ship_package(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model)
-
-    @F.pandas_udf("array<int>")
-    def encode(texts: pd.Series) -> pd.Series:
-        return pd.Series([*map(_tokenizer(shared.value).encode, texts)], dtype=object)
-
-    return docs.withColumn("tokens", encode("text"))
-
-
-def decode_tokens(docs: DataFrame, model: bytes) -> DataFrame:
-    """``docs`` with ``decoded``, the text that ``tokens`` stand for."""
-    ship_package(docs.sparkSession)
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-
-    @F.pandas_udf("string")
-    def decode(tokens: pd.Series) -> pd.Series:
-        return pd.Series([*map(_tokenizer(shared.value).decode, tokens)], dtype=object)
-
-    return docs.withColumn("decoded", decode("tokens"))
+    kept = [c for c in docs.columns if c not in ("text", "tokens", "decoded")]
+    schema = StructType([docs.schema[c] for c in kept]).add("tokens", "array<int>")
+    if decoded:
+        schema = schema.add("decoded", "string")
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tokenizer = _tokenizer(shared.value)
+        for batch in batches:
+            # In slices, so that the ids of a whole batch never stand in memory.
+            for at in range(0, len(batch), SLICE_ROWS):
+                part = batch.slice(at, SLICE_ROWS)
+                ids = [tokenizer.encode(t) for t in part["text"].to_pylist()]
+                columns = [part[c] for c in kept] + [pa.array(ids, pa.list_(pa.int32()))]
+                if decoded:
+                    columns.append(pa.array(map(tokenizer.decode, ids), pa.string()))
+                yield pa.RecordBatch.from_arrays(columns, names=schema.names)
+
+    return docs.select(*kept, "text").mapInArrow(encode, schema)
 
 
 def tokens_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Token count of every document, with digests of its ids and of the decoded text."""
-    model = read_model()
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     ids = F.array_join(F.col("tokens").cast("array<string>"), ",")
-    return decode_tokens(encode_texts(docs, model), model).select(
+    return encode_texts(docs, read_model(), decoded=True).select(
         "doc_id", F.size("tokens").cast("long").alias("n_tokens"),
         F.sha2(ids, 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))

@@ -23,6 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -163,11 +164,14 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80,
     """
     ship_package(docs.sparkSession)
 
-    def measure(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = [shingle_set(t, size) for t in batch["text"]]
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "text_id": batch["text_id"],
-                                "n_shingles": [*map(len, sets)], "set_id": [*map(set_name, sets)]})
+            sets = [(len(s), set_name(s)) for t in batch["text"].to_pylist()
+                    for s in [shingle_set(t, size)]]
+            lengths, names = zip(*sets) if sets else ((), ())
+            yield pa.RecordBatch.from_arrays(
+                [batch["doc_id"], batch["text_id"], pa.array(lengths, pa.int64()),
+                 pa.array(names, pa.int64())], names=["doc_id", "text_id", "n_shingles", "set_id"])
 
     def classify(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -179,7 +183,7 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80,
                 "set_id": np.repeat(np.array([*sets], np.int64), [*map(len, found)])})
 
     texts = docs.select("doc_id", "text", F.xxhash64("text").alias("text_id"))
-    measured = stored(texts.mapInPandas(
+    measured = stored(texts.mapInArrow(
         measure, "doc_id long, text_id long, n_shingles long, set_id long"), "shingle-sets")
     some = measured.where("n_shingles > 0")
     regions = stored(connected_components(_equal_classes(
