@@ -21,7 +21,7 @@ import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, IntegerType, StructType
 
 from quayside.session import ship_package
 from quayside.sources.tables import read_table
@@ -216,7 +216,7 @@ def encode_texts(docs: DataFrame, model: bytes, decoded: bool = False) -> DataFr
     ship_package(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model)
     kept = [c for c in docs.columns if c not in ("text", "tokens", "decoded")]
-    schema = StructType([docs.schema[c] for c in kept]).add("tokens", "array<int>")
+    schema = StructType([docs.schema[c] for c in kept]).add("tokens", ArrayType(IntegerType()))
     if decoded:
         schema = schema.add("decoded", "string")
 
