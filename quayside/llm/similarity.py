@@ -9,12 +9,14 @@ The join therefore runs in three steps:
 2. Regions.  Shingles are dealt into classes by hash.  Two sets that differ in
    fewer shingles than there are classes agree in a whole class, so sets without
    an equal class cannot be linked.  Connected groups of sets with equal classes
-   are regions; no link leaves one.
+   are regions; no link leaves one.  Passages that many documents share can join
+   unrelated sets to a large region.  It is cut recursively: its sets are dealt
+   into classes by another hash, and only those connected again stay together.
 3. Inside a region, every set within the radius of a pivot joins its cell.  Two
    sets of one cell need no test, as both are linked to the pivot.  A link
    between cells needs a set within twice the radius of another pivot: only such
-   boundary sets are compared with all others.  A region that is too large for a
-   task is cut into blocks, and every two blocks are joined as one region.
+   boundary sets are compared with all others.  A region that is still too large
+   for a task is cut into blocks, and every two blocks are joined as one region.
 """
 
 from __future__ import annotations
@@ -35,9 +37,11 @@ from quayside.sources.tables import read_table
 #: Sizes whose ratio is below this share a number of classes.
 LEVEL_RATIO = 1.3
 MARKS = 2 ** 20
+#: Hashes tried to cut large regions before they are joined in blocks.
+MAX_SEEDS = 6
 
 
-def class_digests(shingles: np.ndarray, percent: int) -> np.ndarray:
+def class_digests(shingles: np.ndarray, percent: int, seed: int = 0) -> np.ndarray:
     """Digests of classes of a set, at least one of which every linked set shares.
 
     Linked sets have sizes of which the smaller is at least ``percent`` percent of
@@ -50,6 +54,7 @@ def class_digests(shingles: np.ndarray, percent: int) -> np.ndarray:
     n = len(shingles)
     if not n:
         return np.empty(0, np.uint64)
+    shingles = mix(shingles + np.uint64(seed))
     # The larger set of a pair decides the number of classes; this one may be the smaller.
     low = int(np.log(n) / np.log(LEVEL_RATIO) + 1e-9)
     high = int(np.log(n * 100 / percent) / np.log(LEVEL_RATIO) + 1e-9)
@@ -149,6 +154,55 @@ def _equal_classes(classes: DataFrame) -> DataFrame:
             .mapInPandas(connect, "a long, b long"))
 
 
+def _classes(texts: DataFrame, size: int, percent: int, seed: int) -> DataFrame:
+    """(class, set_id) of the texts' sets under one hash."""
+    def classify(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            # Copies in a batch bring nothing new.
+            sets = {set_name(s): s for t in batch["text"].unique() for s in [shingle_set(t, size)]}
+            found = [class_digests(s, percent, seed) for s in sets.values()]
+            yield pd.DataFrame({
+                "class": np.concatenate([np.empty(0, np.uint64), *found]).view(np.int64),
+                "set_id": np.repeat(np.array([*sets], np.int64), [*map(len, found)])})
+
+    return texts.select("text").mapInPandas(classify, "class long, set_id long")
+
+
+def _marked(texts: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``texts`` without most rows whose text_id is not in ``wanted``, and with all others.
+
+    The filter has at most MARKS marks, small enough to send to every task, so
+    no text is moved for it.
+    """
+    mark = F.pmod("text_id", F.lit(MARKS))
+    marks = wanted.select(F.pmod("text_id", F.lit(MARKS)).alias("_mark")).distinct()
+    return texts.join(F.broadcast(marks), mark == F.col("_mark"), "left_semi")
+
+
+def _find_regions(texts: DataFrame, measured: DataFrame, size: int, percent: int,
+                  region_shingles: int) -> DataFrame:
+    """(node, component): sets with equal classes, cut until regions fit in a task."""
+    regions = stored(connected_components(_equal_classes(_classes(texts, size, percent, 0))),
+                     "regions")
+    sets = measured.groupBy(F.col("set_id").alias("node")).agg(
+        F.max("n_shingles").alias("n"), F.min("text_id").alias("text_id"))
+    for seed in range(1, MAX_SEEDS):
+        sized = regions.join(sets, "node")
+        large = sized.groupBy("component").agg(F.sum("n").alias("n")).where(
+            F.col("n") > region_shingles).select("component")
+        inside = stored(sized.join(large, "component").select("node", "component", "text_id"), "large")
+        if inside.isEmpty():
+            break
+        again = connected_components(_equal_classes(_classes(
+            _marked(texts, inside), size, percent, seed))).withColumnRenamed("component", "_again")
+        # A set that is no longer connected with any other has no links.
+        cut = inside.join(again, "node").select(
+            "node", F.xxhash64("component", "_again").alias("component"))
+        regions = stored(regions.join(large, "component", "left_anti").select("node", "component")
+                         .unionByName(cut), "regions")
+    return regions
+
+
 def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80,
                       region_shingles: int = 4_000_000) -> DataFrame:
     """``doc_id``, ``text_id``, ``n_shingles``, ``component_id`` and ``group_id`` of every row.
@@ -173,21 +227,11 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80,
                 [batch["doc_id"], batch["text_id"], pa.array(lengths, pa.int64()),
                  pa.array(names, pa.int64())], names=["doc_id", "text_id", "n_shingles", "set_id"])
 
-    def classify(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            # Copies in a batch bring nothing new.
-            sets = {set_name(s): s for t in batch["text"].unique() for s in [shingle_set(t, size)]}
-            found = [class_digests(s, percent) for s in sets.values()]
-            yield pd.DataFrame({
-                "class": np.concatenate([np.empty(0, np.uint64), *found]).view(np.int64),
-                "set_id": np.repeat(np.array([*sets], np.int64), [*map(len, found)])})
-
     texts = docs.select("doc_id", "text", F.xxhash64("text").alias("text_id"))
     measured = stored(texts.mapInArrow(
         measure, "doc_id long, text_id long, n_shingles long, set_id long"), "shingle-sets")
     some = measured.where("n_shingles > 0")
-    regions = stored(connected_components(_equal_classes(
-        docs.select("text").mapInPandas(classify, "class long, set_id long"))), "regions")
+    regions = _find_regions(texts, some, size, percent, region_shingles)
     links = connected_components(_region_links(texts, some, regions, size, percent, region_shingles))
     named = (some.groupBy("set_id").agg(F.min("doc_id").alias("least_id"))
              .join(links, F.col("set_id") == F.col("node"), "left")
@@ -247,11 +291,8 @@ def _region_links(texts: DataFrame, measured: DataFrame, regions: DataFrame, siz
         apart = label != np.arange(len(label))
         return pd.DataFrame({"a": names[apart], "b": names[label[apart]]})
 
-    # Few documents are in a region.  A filter of at most MARKS marks, small enough to send to
-    # every task, keeps most others from being moved for the join.
-    mark = F.pmod("text_id", F.lit(MARKS))
-    marks = placed.select(F.pmod("_text", F.lit(MARKS)).alias("_mark")).distinct()
-    texts = texts.join(F.broadcast(marks), mark == F.col("_mark"), "left_semi")
+    # Few documents are in a region; most others are not moved for the join.
+    texts = _marked(texts, placed.select(F.col("_text").alias("text_id")))
     return (texts.join(placed, (F.col("text_id") == F.col("_text"))
                        & F.col("doc_id").eqNullSafe(F.col("_id")))
             .select("component", "set_id", "parts", "text")
