@@ -125,6 +125,13 @@ def join_region(sets: list[np.ndarray], percent: int) -> np.ndarray:
     return label
 
 
+def slices(batches: Iterator[pd.DataFrame], rows: int = 500) -> Iterator[pd.DataFrame]:
+    """The same rows in smaller parts, so that only few sets stand in memory."""
+    for batch in batches:
+        for at in range(0, len(batch), rows):
+            yield batch.iloc[at:at + rows].copy()
+
+
 def set_name(shingles: np.ndarray) -> int:
     """A 64-bit name of a set, the same for equal sets."""
     return int(mix(shingles).sum(dtype=np.uint64).astype(np.int64))
@@ -157,9 +164,9 @@ def _equal_classes(classes: DataFrame) -> DataFrame:
 def _classes(texts: DataFrame, size: int, percent: int, seed: int) -> DataFrame:
     """(class, set_id) of the texts' sets under one hash."""
     def classify(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            # Copies in a batch bring nothing new.
-            sets = {set_name(s): s for t in batch["text"].unique() for s in [shingle_set(t, size)]}
+        for texts in slices(batches):
+            # Copies bring nothing new.
+            sets = {set_name(s): s for t in texts["text"].unique() for s in [shingle_set(t, size)]}
             found = [class_digests(s, percent, seed) for s in sets.values()]
             yield pd.DataFrame({
                 "class": np.concatenate([np.empty(0, np.uint64), *found]).view(np.int64),
@@ -280,9 +287,9 @@ def _region_links(texts: DataFrame, measured: DataFrame, regions: DataFrame, siz
                 "-", F.least(block, other), F.greatest(block, other)))).alias("parts")), "members")
 
     def read_sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            batch["shingles"] = [shingle_set(t, size).view(np.int64) for t in batch.pop("text")]
-            yield batch
+        for part in slices(batches):
+            part["shingles"] = [shingle_set(t, size).view(np.int64) for t in part.pop("text")]
+            yield part
 
     def join(region: pd.DataFrame) -> pd.DataFrame:
         region = region.drop_duplicates("set_id").sort_values("set_id")
