@@ -31,7 +31,7 @@ def count_words(text: Column) -> Column:
 
 def text_quality(text: Column) -> Column:
     """Quality from 0.05 to 1: the share of characters that are not symbols, squared."""
-    plain = F.length(F.translate(text, SYMBOLS, "")) / F.length(text)
+    plain = F.try_divide(F.length(F.translate(text, SYMBOLS, "")), F.length(text))
     return F.greatest(F.lit(0.05), F.coalesce(plain * plain, F.lit(0.05)))
 
 
