@@ -10,8 +10,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Order and event time layouts found in the raw files (no time zone).
-ORDER_TS_PATTERN = r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}$"
-EVENT_TS_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\.\d{3}$"
+ORDER_TS_PATTERN = r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}\z"
+EVENT_TS_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\.\d{3}\z"
 
 
 def cents(col: Column | str) -> Column:
@@ -39,8 +39,9 @@ def half_up_hundredths(numerator: Column, denominator: Column) -> Column:
     """
     num = numerator.cast("decimal(38,0)")
     den = denominator.cast("decimal(38,0)")
-    ratio = (num * F.lit(20000) + den) / (den * F.lit(2))
-    return F.when(den > 0, F.floor(ratio).cast("bigint"))
+    # Integer division: a decimal quotient would be rounded before the floor.
+    ratio = F.call_function("div", num * F.lit(20000) + den, den * F.lit(2))
+    return F.when(den > 0, ratio.cast("bigint"))
 
 
 def to_double_hundredths(hundredths: Column) -> Column:

@@ -7,11 +7,13 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from quayside.functions.columns import (
+    ORDER_TS_PATTERN,
     cents,
     dataset_from_file_name,
     half_up_hundredths,
     money_sum,
     null_pct_text,
+    parse_ntz,
 )
 
 
@@ -58,3 +60,16 @@ def test_dataset_from_file_name(spark):
     df = spark.createDataFrame([(n,) for n in names], "f string")
     got = [r.d for r in df.select(dataset_from_file_name("f").alias("d")).collect()]
     assert got == ["orders", "order_items", "customers", "clickstream_dayX"]
+
+
+def test_percentages_of_large_tables_round_half_up(spark):
+    row = spark.range(1).select(
+        half_up_hundredths(F.lit(500), F.lit(10_000_001)).alias("below"),
+        half_up_hundredths(F.lit(500), F.lit(10_000_000)).alias("half"),
+        half_up_hundredths(F.lit(1), F.lit(0)).alias("none")).first()
+    assert (row["below"], row["half"], row["none"]) == (0, 1, None)
+
+
+def test_times_with_a_line_feed_are_not_parsed(spark):
+    df = spark.createDataFrame([("2026-07-08 10:00:00\n",), ("2026-07-08 10:00:00",)], "t string")
+    assert [r[0] is None for r in df.select(parse_ntz("t", ORDER_TS_PATTERN)).collect()] == [True, False]

@@ -64,6 +64,12 @@ def test_runs_read_only_new_files_and_reset_reads_all(spark, lake):
     assert got == {(1, "orders"): (1, 3), (1, "order_items"): (1, 2),
                    (2, "orders"): (0, 0), (2, "order_items"): (0, 0),
                    (3, "orders"): (1, 1), (3, "order_items"): (0, 0)}
+    restarted = IncrementalQualityJob(spark, str(raw), str(lake["state"]), lake["customers"],
+                                      lake["products"], lake["rules"])
+    restarted.run(4)  # a new process goes on where the last one stopped
+    assert restarted.run_log == job.run_log
+    again = spark.read.schema(RUN_LOG_SCHEMA).parquet(restarted.run_log)
+    assert again.where("run_no = 4").agg({"files_read": "sum"}).first()[0] in (None, 0)
     curated = spark.read.parquet(f"{job.out_root}/curated/orders")
     quarantine = spark.read.parquet(f"{job.out_root}/quarantine/orders")
     assert sorted(r.order_id for r in curated.collect()) == ["O3"]
