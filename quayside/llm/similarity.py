@@ -6,12 +6,13 @@ separate a corpus, as nearly all documents are at distance 1 from each other.
 The join therefore runs in three steps:
 
 1. Equal shingle sets count once.
-2. Regions.  Shingles are dealt into classes by hash.  Two sets that differ in
-   fewer shingles than there are classes agree in a whole class, so sets without
-   an equal class cannot be linked.  Connected groups of sets with equal classes
-   are regions; no link leaves one.  Passages that many documents share can join
-   unrelated sets to a large region.  It is cut recursively: its sets are dealt
-   into classes by another hash, and only those connected again stay together.
+2. Regions.  Shingles are dealt into classes by hash, half as many again as linked
+   sets can differ in shingles, so linked sets agree in a third of all classes.
+   Each set leaves out just under that many, those that most sets hold, and linked
+   sets still keep one in common.  Passages that many documents share thus connect
+   nothing.  Connected groups of sets with equal classes are regions; no link leaves
+   one.  A region too large for a task is cut recursively: its sets are dealt into
+   classes by another hash, and only those connected again stay together.
 3. Inside a region, every set within the radius of a pivot joins its cell.  Two
    sets of one cell need no test, as both are linked to the pivot.  A link
    between cells needs a set within twice the radius of another pivot: only such
@@ -26,7 +27,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quayside.llm.components import connected_components
@@ -38,32 +39,35 @@ from quayside.sources.tables import read_table
 LEVEL_RATIO = 1.3
 MARKS = 2 ** 20
 #: Hashes tried to cut large regions before they are joined in blocks.
-MAX_SEEDS = 6
+MAX_SEEDS = 3
 
 
-def class_digests(shingles: np.ndarray, percent: int, seed: int = 0) -> np.ndarray:
-    """Digests of classes of a set, at least one of which every linked set shares.
+def class_digests(shingles: np.ndarray, percent: int,
+                  seed: int = 0) -> list[tuple[int, int, np.ndarray]]:
+    """(level, spare, digests) of the classes of a set, for each number of classes.
 
     Linked sets have sizes of which the smaller is at least ``percent`` percent of
     the larger, and differ in at most ``2 * larger * (100 - percent) /
     (100 + percent)`` shingles.  With ``margin`` more classes than one above that,
-    they agree in more than ``margin`` classes.  So each set can leave out its
-    ``margin`` smallest classes, which boilerplate alone might fill: the largest
-    class in which two sets agree is among those that both keep.
+    they agree in more than ``margin`` classes.  So if all sets order classes
+    alike, each can leave out its first ``margin``: the last class in which two
+    sets agree is among those that both keep.  Empty classes come first and are
+    left out here; ``spare`` says how many more the set can do without.
     """
     n = len(shingles)
     if not n:
-        return np.empty(0, np.uint64)
+        return []
     shingles = mix(shingles + np.uint64(seed))
     # The larger set of a pair decides the number of classes; this one may be the smaller.
     low = int(np.log(n) / np.log(LEVEL_RATIO) + 1e-9)
     high = int(np.log(n * 100 / percent) / np.log(LEVEL_RATIO) + 1e-9)
-    out = [np.empty(0, np.uint64)]
+    out = []
     for level in range(low, high + 1):
         differ = int(2 * LEVEL_RATIO ** (level + 1) * (100 - percent) / (100 + percent) + 1e-9)
         if not differ:
             continue
-        classes = differ + 1 + 2 + differ // 6
+        margin = 2 + differ // 2
+        classes = differ + 1 + margin
         which = (shingles % np.uint64(classes)).astype(np.int64)
         order = np.argsort(which, kind="stable")
         count = np.bincount(which, minlength=classes)
@@ -71,8 +75,9 @@ def class_digests(shingles: np.ndarray, percent: int, seed: int = 0) -> np.ndarr
         ends = np.cumsum(count)
         name = mix(np.arange(classes, dtype=np.uint64) + np.uint64(level << 32))
         digest = mix(sums[ends] - sums[ends - count] + name)
-        out.append(digest[np.lexsort((digest, count))[-(differ + 1):]])
-    return np.concatenate(out)
+        empty = np.flatnonzero(count == 0)[:margin]
+        out.append((level, margin - len(empty), np.delete(digest, empty)))
+    return out
 
 
 def join_region(sets: list[np.ndarray], percent: int) -> np.ndarray:
@@ -83,11 +88,9 @@ def join_region(sets: list[np.ndarray], percent: int) -> np.ndarray:
     """
     n = len(sets)
     sizes = np.array([len(s) for s in sets])
-    owner = np.repeat(np.arange(n), sizes)
-    _, token = np.unique(np.concatenate(sets), return_inverse=True)
-    order = np.argsort(token, kind="stable")
-    holders = owner[order]
-    first = np.searchsorted(token[order], np.arange(token.max() + 2))
+    token = np.unique(np.concatenate(sets), return_inverse=True)[1].astype(np.int32)
+    holders = np.repeat(np.arange(n, dtype=np.int32), sizes)[np.argsort(token, kind="stable")]
+    first = np.concatenate([[0], np.cumsum(np.bincount(token))])
     bounds = np.concatenate([[0], np.cumsum(sizes)])
     label = np.arange(n)
 
@@ -162,17 +165,32 @@ def _equal_classes(classes: DataFrame) -> DataFrame:
 
 
 def _classes(texts: DataFrame, size: int, percent: int, seed: int) -> DataFrame:
-    """(class, set_id) of the texts' sets under one hash."""
+    """(class, set_id) of the texts' sets under one hash, without the most common classes."""
     def classify(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for texts in slices(batches):
             # Copies bring nothing new.
             sets = {set_name(s): s for t in texts["text"].unique() for s in [shingle_set(t, size)]}
-            found = [class_digests(s, percent, seed) for s in sets.values()]
-            yield pd.DataFrame({
-                "class": np.concatenate([np.empty(0, np.uint64), *found]).view(np.int64),
-                "set_id": np.repeat(np.array([*sets], np.int64), [*map(len, found)])})
-
-    return texts.select("text").mapInPandas(classify, "class long, set_id long")
+            found = [(name, *level) for name, s in sets.items()
+                     for level in class_digests(s, percent, seed)]
+            if found:
+                names, levels, spares, digests = zip(*found)
+                lengths = [*map(len, digests)]
+                yield pd.DataFrame({
+                    "class": np.concatenate(digests).view(np.int64),
+                    "set_id": np.repeat(np.array(names, np.int64), lengths),
+                    "level": np.repeat(np.array(levels, np.int32), lengths),
+                    "spare": np.repeat(np.array(spares, np.int32), lengths)})
+
+    same = Window.partitionBy("class")
+    # A class that one set alone holds connects nothing, and is the last to be left out.
+    shared = (texts.select("text")
+              .mapInPandas(classify, "class long, set_id long, level int, spare int")
+              .withColumn("holders", F.count("*").over(same))
+              .withColumn("least", F.min("set_id").over(same))
+              .withColumn("most", F.max("set_id").over(same)).where("least < most"))
+    common_first = Window.partitionBy("set_id", "level").orderBy(F.desc("holders"), "class")
+    return (shared.withColumn("place", F.row_number().over(common_first))
+            .where("place > spare").select("class", "set_id"))
 
 
 def _marked(texts: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -211,7 +229,7 @@ def _find_regions(texts: DataFrame, measured: DataFrame, size: int, percent: int
 
 
 def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80,
-                      region_shingles: int = 4_000_000) -> DataFrame:
+                      region_shingles: int = 2_000_000) -> DataFrame:
     """``doc_id``, ``text_id``, ``n_shingles``, ``component_id`` and ``group_id`` of every row.
 
     A document's set holds its distinct runs of ``size`` words, A-Z in either
