@@ -291,9 +291,9 @@ def _region_links(texts: DataFrame, measured: DataFrame, regions: DataFrame, siz
                   percent: int, region_shingles: int) -> DataFrame:
     """Links (a, b) of sets that connect all linked sets of each region."""
     # One document stands for all with the same set.
-    members = (measured.join(regions, measured["set_id"] == regions["node"])
-               .groupBy("component", "set_id")
+    members = (measured.groupBy("set_id")
                .agg(F.min(F.struct("text_id", "doc_id")).alias("first"), F.max("n_shingles").alias("n"))
+               .join(regions, F.col("set_id") == F.col("node"))
                .select("component", "set_id", "first.*", "n"))
     # Half of what a task holds makes a block; two blocks meet in a task.
     weight = members.groupBy("component").agg(
