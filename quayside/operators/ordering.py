@@ -33,15 +33,12 @@ def number_rows(df: DataFrame, order: list[Column], name: str = "seq",
         *[F.col(c) for c in df.columns])
     sizes = sorted((r["_pid"], r["n"]) for r in
                    tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("n")).collect())
-    offsets, running = {}, 0
+    # Indexed by partition number; partitions without rows are never looked up.
+    offsets, running = [0] * (sizes[-1][0] + 1 if sizes else 1), 0
     for pid, n in sizes:
         offsets[pid] = running
         running += n
-    offset_of = F.lit(0).cast("bigint")
-    if offsets:
-        offset_of = F.element_at(
-            F.create_map(*[x for pid, off in offsets.items() for x in (F.lit(pid), F.lit(off))]),
-            F.col("_pid"))
+    offset_of = F.get(F.lit(offsets).cast("array<bigint>"), F.col("_pid"))
     local_index = F.col("_mid") - F.shiftleft(F.col("_pid").cast("bigint"), _PARTITION_SHIFT)
     return tagged.select((offset_of + local_index + 1).cast("bigint").alias(name),
                          *[F.col(c) for c in df.columns])

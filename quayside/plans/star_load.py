@@ -44,10 +44,11 @@ def write_sorted_table(df: DataFrame, table: str, path: str, sort_cols: list[str
 
 def write_bucketed_table(df: DataFrame, table: str, path: str, key: str,
                          sort_cols: list[str], buckets: int) -> None:
-    """Hash-bucket by ``key`` into ``buckets`` files per writer and sort each
-    bucket by ``sort_cols``.  Tables bucketed alike on the join key are joined
-    bucket by bucket with no shuffle."""
-    (df.write.mode("overwrite").option("path", path).format("parquet")
+    """Hash-bucket by ``key`` into ``buckets`` files and sort each bucket by
+    ``sort_cols``.  Rows are first moved to the task of their bucket, so that
+    not every task writes a file to every bucket.  Tables bucketed alike on the
+    join key are joined bucket by bucket with no shuffle."""
+    (df.repartition(buckets, key).write.mode("overwrite").option("path", path).format("parquet")
      .bucketBy(buckets, key).sortBy(*sort_cols).saveAsTable(table))
 
 

@@ -19,6 +19,15 @@ def _same_place(a: str | None, b: str) -> bool:
     return norm(a) == norm(b)
 
 
+def _add_new_columns(spark: SparkSession, table: str, path: str, fmt: str) -> None:
+    """Declare the columns that some files under ``path`` have and ``table`` lacks."""
+    known = {name.lower() for name in spark.table(table).columns}
+    stored = spark.read.format(fmt).option("mergeSchema", "true").load(path).schema
+    new = [f"`{f.name}` {f.dataType.simpleString()}" for f in stored if f.name.lower() not in known]
+    if new:
+        spark.sql(f"ALTER TABLE {table} ADD COLUMNS ({', '.join(new)})")
+
+
 def register_external_tables(spark: SparkSession, database: str, lake_root: str,
                              datasets: list[str], fmt: str = "parquet") -> list[str]:
     """Register ``<lake_root>/<dataset>`` folders as external tables of
@@ -26,7 +35,8 @@ def register_external_tables(spark: SparkSession, database: str, lake_root: str,
     ``dt=`` partitions.
 
     Rerunning is safe: existing tables are kept (or re-pointed when their
-    folder moved) and partitions written since the last run are recovered.
+    folder moved), and partitions and columns written since the last run are
+    added.
     """
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} "
               f"LOCATION '{lake_root.rstrip('/')}/_catalog/{database}.db'")
@@ -37,6 +47,7 @@ def register_external_tables(spark: SparkSession, database: str, lake_root: str,
         if spark.catalog.tableExists(table) and not _same_place(_location(spark, table), path):
             spark.sql(f"DROP TABLE {table}")
         spark.sql(f"CREATE TABLE IF NOT EXISTS {table} USING {fmt} LOCATION '{path}'")
+        _add_new_columns(spark, table, path, fmt)
         spark.catalog.recoverPartitions(table)
         spark.catalog.refreshTable(table)
         names.append(table)

@@ -6,6 +6,7 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
+from quayside.plans.star_load import write_bucketed_table
 from quayside.sources import catalog
 from quayside.sources.files import (
     CUSTOMER_FIELDS,
@@ -120,3 +121,21 @@ def test_rows_of_day_prunes_partitions(spark, tmp_path):
     assert [r.order_id for r in df.collect()] == ["b"]
     assert "PartitionFilters: [isnotnull(dt" in \
         df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_registered_tables_gain_columns_of_later_dates(spark, tmp_path):
+    items = tmp_path / "items"
+    spark.sql("SELECT 1 AS id").write.parquet(str(items / "dt=2026-07-01"))
+    catalog.register_external_tables(spark, "columns_added", str(tmp_path), ["items"])
+    spark.sql("SELECT 2 AS id, 'TEN' AS discount_code").write.parquet(str(items / "dt=2026-07-02"))
+    catalog.register_external_tables(spark, "columns_added", str(tmp_path), ["items"])
+    rows = spark.table("columns_added.items").orderBy("id").select("id", "discount_code").collect()
+    assert [tuple(r) for r in rows] == [(1, None), (2, "TEN")]
+
+
+def test_bucketed_tables_have_one_file_per_bucket(spark, tmp_path):
+    path = tmp_path / "bucketed"
+    write_bucketed_table(spark.range(0, 1000, 1, 16), "one_file_per_bucket", str(path), "id", ["id"], 4)
+    assert len(list(path.glob("*.parquet"))) == 4
+    assert spark.table("one_file_per_bucket").count() == 1000
+    spark.sql("DROP TABLE one_file_per_bucket")
