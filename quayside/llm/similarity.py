@@ -187,7 +187,9 @@ def _classes(texts: DataFrame, size: int, percent: int, seed: int) -> DataFrame:
               .mapInPandas(classify, "class long, set_id long, level int, spare int")
               .withColumn("holders", F.count("*").over(same))
               .withColumn("least", F.min("set_id").over(same))
-              .withColumn("most", F.max("set_id").over(same)).where("least < most"))
+              .withColumn("most", F.max("set_id").over(same)).where("least < most")
+              # Copies in other batches; the rows of a class are together already.
+              .distinct())
     common_first = Window.partitionBy("set_id", "level").orderBy(F.desc("holders"), "class")
     return (shared.withColumn("place", F.row_number().over(common_first))
             .where("place > spare").select("class", "set_id"))
