@@ -208,8 +208,9 @@ def dq_metrics_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     items = read_table(spark, tables_dir, "raw_order_items")
     products = read_table(spark, tables_dir, "raw_products")
     root = work_dir(spark, "dq-metrics")
-    checked = quality_job.check_orders(orders, rules)
-    routed = quality_job.route_items(items, products)
+    # Only columns that a rule or the routing needs are read.
+    checked = quality_job.check_orders(orders.select(*{r.column: 0 for r in rules}), rules)
+    routed = quality_job.route_items(items.select("order_id", "product_id"), products)
     metrics = quality.quality_metrics(routed, checked, quality_job.JOB_NAME)
     out = quality_job.QualityOutputs(root)
     sink_partitioned(metrics.withColumn("run_id", F.lit(0).cast("bigint")), out.metrics,

@@ -149,9 +149,10 @@ def sink_parquet(df: DataFrame, path: str, mode: str = "overwrite") -> None:
 
 
 def sink_partitioned(df: DataFrame, path: str, keys: list[str] | tuple[str, ...],
-                     sort_within: list[str] | None = None) -> None:
+                     sort_within: list[str] | None = None, whole: bool = False) -> None:
     """Parquet partitioned by ``keys``; only the partitions present in ``df``
-    are replaced, so reruns are idempotent and other partitions stay.
+    are replaced, so reruns are idempotent and other partitions stay.  With
+    ``whole`` the output at ``path`` is replaced as a whole.
 
     Rows are clustered with Spark's ``REBALANCE`` hint on the keys: adaptive
     execution splits a key holding a large share of the rows (a busy date)
@@ -162,7 +163,8 @@ def sink_partitioned(df: DataFrame, path: str, keys: list[str] | tuple[str, ...]
     data = df.hint("rebalance", *keys) if keys else df
     if sort_within:
         data = data.sortWithinPartitions(*keys, *sort_within)
-    (data.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (data.write.mode("overwrite")
+     .option("partitionOverwriteMode", "static" if whole else "dynamic")
      .partitionBy(*keys).parquet(path))
 
 
