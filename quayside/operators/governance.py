@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 
@@ -74,13 +74,17 @@ def resolve_policies(grants: DataFrame) -> dict[str, UserPolicy]:
     return out
 
 
-def column_masks(masks: DataFrame, table: str, roles: set[str]) -> dict[str, str]:
+def table_masks(masks: DataFrame, table: str) -> list[Row]:
+    """The mask policies of a table, a short list."""
+    return masks.where(F.col("table_name") == table).select(
+        "policy_name", "column_name", "role_name", "mask_value", "priority").collect()
+
+
+def column_masks(policies: list[Row], roles: set[str]) -> dict[str, str]:
     """Column -> mask of the highest-priority policy among ``roles`` (ties go
     to the policy name that sorts first)."""
-    rows = masks.where(F.col("table_name") == table).select(
-        "policy_name", "column_name", "role_name", "mask_value", "priority").collect()
     chosen: dict[str, tuple] = {}
-    for r in rows:
+    for r in policies:
         if r["role_name"] not in roles:
             continue
         rank = (-r["priority"], r["policy_name"])
@@ -105,7 +109,19 @@ def governed_read(df: DataFrame, schema: str, table: str, policy: UserPolicy,
     """
     if not policy.may_read(schema, table):
         raise AccessDenied(f"{policy.user} may not read {schema}.{table}")
-    return apply_masks(df, column_masks(masks, table, policy.roles))
+    return apply_masks(df, column_masks(table_masks(masks, table), policy.roles))
+
+
+def create_user_view(df: DataFrame, schema: str, table: str, policy: UserPolicy,
+                     masks: DataFrame) -> str:
+    """Create the user's view of a table in the session and return its quoted name.
+
+    Any SQL query can read it; filters and groups only see masked values.
+    Raises ``AccessDenied`` for a user without access.
+    """
+    name = "`{}`".format(f"{table}_for_{policy.user}".replace("`", "``"))
+    governed_read(df, schema, table, policy, masks).createOrReplaceTempView(name)
+    return name
 
 
 def effective_tags(tags: DataFrame, table: str) -> dict[str | None, set[str]]:
@@ -143,7 +159,8 @@ def governed_reads(df: DataFrame, schema: str, table: str, policies: list[UserPo
     so the table is scanned once however many users there are.
     """
     readers = [p for p in policies if p.may_read(schema, table)]
-    per_user = [(p.user, column_masks(masks, table, p.roles)) for p in readers]
+    policies_of_table = table_masks(masks, table)
+    per_user = [(p.user, column_masks(policies_of_table, p.roles)) for p in readers]
     masked = sorted({c for _, m in per_user for c in m if c in df.columns})
     if not per_user:
         return df.select(F.lit(None).cast("string").alias(user_col), "*").where(F.lit(False))

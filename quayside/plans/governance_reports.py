@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quayside.operators import governance, star
+from quayside.session import work_dir
 from quayside.sources.tables import read_table
 
 STAR_SCHEMA = "retail_star"
@@ -58,6 +61,13 @@ SELECT r.user_name, d.rk::INTEGER AS rank, d.customer_name,
 FROM r, d WHERE d.rk <= 10
 """
 
+CUSTOMERS_PER_DOMAIN_SQL = f"""
+WITH r AS ({_READERS_SQL}), d AS ({_DIM_CUSTOMER_SQL}),
+v AS (SELECT r.user_name, coalesce(r.mask_value, d.email) AS email FROM r, d)
+SELECT user_name, split_part(email, '@', -1) AS email_domain, count(*)::BIGINT AS customers
+FROM v GROUP BY 1, 2
+"""
+
 
 def _dim_customer(spark: SparkSession, tables_dir: str) -> DataFrame:
     return star.dim_customer(read_table(spark, tables_dir, "raw_customers")).select(
@@ -90,6 +100,24 @@ def governed_customer_preview_report(spark: SparkSession, tables_dir: str) -> Da
     return views.select("user_name", "rank", "customer_name", "email")
 
 
+def governed_sql_views_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customers per e-mail domain, by the same SQL on each permitted user's view."""
+    path = f"{work_dir(spark, 'governed')}/dim_customer"
+    _dim_customer(spark, tables_dir).write.parquet(path)
+    policies, masks = _policies(spark, tables_dir)
+    reports = []
+    for policy in policies:
+        if policy.may_read(STAR_SCHEMA, "dim_customer"):
+            view = governance.create_user_view(spark.read.parquet(path), STAR_SCHEMA,
+                                               "dim_customer", policy, masks)
+            reports.append(spark.sql(
+                f"SELECT :user AS user_name, substring_index(email, '@', -1) AS email_domain, "
+                f"count(*) AS customers FROM {view} GROUP BY 2", args={"user": policy.user}))
+    if not reports:
+        return spark.createDataFrame([], "user_name string, email_domain string, customers bigint")
+    return reduce(DataFrame.unionByName, reports)
+
+
 def governed_visible_columns_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per user and tagged table, the columns a SELECT * returns."""
     grants = read_table(spark, tables_dir, "access_grants")

@@ -32,7 +32,8 @@ def test_mask_applies_before_caller_filter(spark, small_dir):
     masks = read_table(spark, small_dir, "mask_policies")
     dim = read_table(spark, small_dir, "raw_customers").select("customer_id", "email")
     analyst = next(p for p in governance.resolve_policies(grants).values()
-                   if governance.column_masks(masks, "dim_customer", p.roles))
+                   if governance.column_masks(governance.table_masks(masks, "dim_customer"),
+                                              p.roles))
     view = governance.governed_read(dim, "retail_star", "dim_customer", analyst, masks)
     real = dim.where("email IS NOT NULL").first()["email"]
     assert view.where(view.email == real).count() == 0
