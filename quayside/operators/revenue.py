@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quayside.functions.columns import money_sum
+from quayside.functions.columns import cents, money_sum
 from quayside.operators.ordering import number_rows
 from quayside.sources.tables import current_snapshot
 
@@ -138,3 +138,43 @@ def revenue_by_status(items: DataFrame, products: DataFrame, orders: DataFrame)
                           F.coalesce(F.col("order_status"), F.lit("unknown"))))
     return (joined.groupBy(F.col("dt").alias("order_date"), "category", "order_status")
             .agg(*revenue_measures()))
+
+
+def revenue_by_catalog_status(items: DataFrame, products: DataFrame) -> DataFrame:
+    """Lines and revenue per landing date and catalog status of the product.
+
+    Every line counts once: the left join keeps lines without a current
+    product as ``unknown``, and each product has one row.  A product is
+    ``active`` if any of its rows says so, else ``inactive`` if any says that,
+    else ``unflagged``.
+    """
+    active = F.col("active_flag")
+    status = (current_snapshot(products).where(F.col("product_id").isNotNull())
+              .groupBy("product_id").agg(
+                  F.when(F.bool_or(active), "active").when(F.bool_or(~active), "inactive")
+                  .otherwise("unflagged").alias("catalog_status")))
+    return (items.select("dt", "product_id", "line_total").join(status, "product_id", "left")
+            .groupBy(F.col("dt").alias("order_date"),
+                     F.coalesce("catalog_status", F.lit("unknown")).alias("catalog_status"))
+            .agg(F.count(F.lit(1)).alias("line_count"), money_sum("line_total").alias("revenue")))
+
+
+def customer_value(orders: DataFrame, items: DataFrame, customers: DataFrame) -> DataFrame:
+    """Orders, revenue and last order date of every ordering customer.
+
+    An order counts once for each customer its header rows name, however often
+    it landed.  Lines are summed per order before they meet the headers.
+    """
+    per_order = (items.where(F.col("order_id").isNotNull()).groupBy("order_id")
+                 .agg(F.sum(cents("line_total")).alias("_cents")))
+    headers = (orders.where(F.col("customer_id").isNotNull()).groupBy("customer_id", "order_id")
+               .agg(F.max("dt").alias("dt")))
+    known = (current_snapshot(customers).select("customer_id")
+             .where(F.col("customer_id").isNotNull()).distinct()
+             .withColumn("known_customer", F.lit(True)))
+    return (headers.join(per_order, "order_id", "left").groupBy("customer_id")
+            .agg(F.count("order_id").alias("orders"),
+                 (F.sum("_cents") / F.lit(100.0)).cast("double").alias("revenue"),
+                 F.max("dt").alias("last_order_dt"))
+            .join(known, "customer_id", "left")
+            .withColumn("known_customer", F.coalesce("known_customer", F.lit(False))))

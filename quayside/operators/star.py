@@ -222,3 +222,34 @@ def attribute_changes(snapshots: DataFrame, key: str, columns: list[str],
     return (joined.where(~F.col(attribute).eqNullSafe(F.col(f"previous_{attribute}")))
             .select(key, "previous_dt", F.col(date_col).alias(date_col),
                     f"previous_{attribute}", attribute))
+
+
+def product_versions(products: DataFrame) -> DataFrame:
+    """Every version of a product over the snapshots, with the dates it was valid.
+
+    Within a snapshot exact copies count once, and a product that is still on
+    several rows is absent.  A version lasts as long as successive snapshots
+    hold the same values; ``valid_to`` is the first snapshot after it, or null.
+    """
+    # One row per snapshot.
+    by_date = Window.orderBy("dt")
+    snapshots = products.where(F.col("dt").isNotNull()).select("dt").distinct().select(
+        "dt", F.row_number().over(by_date).alias("_no"), F.lead("dt").over(by_date).alias("_next"))
+    values = F.struct("product_name", "category",
+                      F.col("unit_price").cast("decimal(10,2)").alias("unit_price"), "active_flag")
+    single = (products.select("dt", *PRODUCT_COLUMNS).distinct()
+              .where(F.col("product_id").isNotNull()).groupBy("dt", "product_id")
+              .agg(F.count(F.lit(1)).alias("_rows"), F.first(values).alias("_values"))
+              .where("_rows = 1"))
+    # The windows hold one row per snapshot of a product.
+    along = Window.partitionBy("product_id").orderBy("_no")
+    goes_on = ((F.lag("_no").over(along) == F.col("_no") - 1)
+               & F.lag("_values").over(along).eqNullSafe(F.col("_values")))
+    return (single.join(snapshots, "dt")
+            .withColumn("_new", (~F.coalesce(goes_on, F.lit(False))).cast("int"))
+            .withColumn("_version", F.sum("_new").over(along))
+            .groupBy("product_id", "_version")
+            .agg(F.first("_values").alias("_values"), F.min("dt").alias("valid_from"),
+                 F.max_by("_next", "_no").alias("valid_to"))
+            .select("product_id", "_values.*", "valid_from", "valid_to",
+                    F.col("valid_to").isNull().alias("is_current")))

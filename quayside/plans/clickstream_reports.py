@@ -110,13 +110,18 @@ def session_order_conversion(clicks: DataFrame, orders: DataFrame) -> DataFrame:
     one row per customer and day before two equi-joins, so a customer with
     very many sessions and orders never produces session-order pairs.
     """
-    sessions = first_checkouts(clicks).withColumn("day", F.to_date("t"))
-    bounds = order_time_bounds(orders)
-    same_day = bounds.select("customer_id", "day", F.col("last_ot").alias("same_last"))
-    next_day = bounds.select("customer_id", F.date_sub("day", 1).alias("day"),
+    # Anonymous sessions match no order; their own ids spread them over the tasks.
+    visitor = F.struct(F.col("customer_id").isNull().alias("anonymous"),
+                       F.coalesce("customer_id", "session_id").alias("id"))
+    sessions = first_checkouts(clicks).select(
+        visitor.alias("visitor"), F.to_date("t").alias("day"), "t", "dt")
+    customer = F.struct(F.lit(False).alias("anonymous"), F.col("customer_id").alias("id"))
+    bounds = order_time_bounds(orders).withColumn("visitor", customer)
+    same_day = bounds.select("visitor", "day", F.col("last_ot").alias("same_last"))
+    next_day = bounds.select("visitor", F.date_sub("day", 1).alias("day"),
                              F.col("first_ot").alias("next_first"))
-    joined = (sessions.join(same_day, ["customer_id", "day"], "left")
-              .join(next_day, ["customer_id", "day"], "left"))
+    joined = (sessions.join(same_day, ["visitor", "day"], "left")
+              .join(next_day, ["visitor", "day"], "left"))
     converted = ((F.col("same_last") >= F.col("t"))
                  | (F.col("next_first") <= F.col("t") + F.expr("INTERVAL 1 DAY")))
     return joined.groupBy("dt").agg(
@@ -129,3 +134,50 @@ def session_order_conversion_report(spark: SparkSession, tables_dir: str) -> Dat
     """Checkout sessions per landing date and how many led to an order."""
     return session_order_conversion(read_table(spark, tables_dir, "raw_clickstream"),
                                     read_table(spark, tables_dir, "raw_orders"))
+
+
+PRODUCT_FUNNEL_SQL = r"""
+WITH e AS (SELECT regexp_extract(page_url, '^/products/([^/?#]+)', 1) AS product_id, session_id,
+                  lower(event_type) AS t
+           FROM raw_clickstream WHERE lower(event_type) IN ('view_item', 'add_to_cart')),
+c AS (SELECT product_id, count(DISTINCT session_id) FILTER (t = 'view_item') AS v,
+             count(DISTINCT session_id) FILTER (t = 'add_to_cart') AS k
+      FROM e WHERE product_id != '' GROUP BY 1),
+o AS (SELECT product_id, count(DISTINCT order_id) AS n FROM raw_order_items
+      WHERE product_id IS NOT NULL GROUP BY 1)
+SELECT coalesce(c.product_id, o.product_id) AS product_id, coalesce(v, 0)::BIGINT AS view_sessions,
+       coalesce(k, 0)::BIGINT AS cart_sessions, coalesce(n, 0)::BIGINT AS orders
+FROM c FULL JOIN o ON c.product_id = o.product_id
+"""
+
+
+def product_funnel(clicks: DataFrame, items: DataFrame) -> DataFrame:
+    """Per product the sessions that viewed it, those that put it in the cart, and its orders.
+
+    The product of an event is the path part after ``/products/``.  Sessions and
+    orders are made distinct first, spread by their ids, so a best-seller is
+    no hot spot.
+    """
+    event = F.lower("event_type")
+    seen = (clicks.where(event.isin("view_item", "add_to_cart"))
+            .select(F.regexp_extract("page_url", r"^/products/([^/?#]+)", 1).alias("product_id"),
+                    "session_id", event.alias("event"))
+            .where("product_id != ''").distinct()
+            .groupBy("product_id").agg(
+                F.count(F.when(F.col("event") == "view_item", F.col("session_id"))).alias("viewed"),
+                F.count(F.when(F.col("event") == "add_to_cart", F.col("session_id"))).alias("carted")))
+    bought = (items.where(F.col("product_id").isNotNull()).select("product_id", "order_id").distinct()
+              .groupBy("product_id").agg(F.count("order_id").alias("bought")))
+
+    def number(name: str, alias: str):
+        return F.coalesce(name, F.lit(0)).cast("bigint").alias(alias)
+
+    return seen.join(bought, "product_id", "full").select(
+        "product_id", number("viewed", "view_sessions"), number("carted", "cart_sessions"),
+        number("bought", "orders"))
+
+
+def product_funnel_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Views, carts and orders per product, to find products seen but not bought."""
+    return product_funnel(read_table(spark, tables_dir, "raw_clickstream"),
+                          read_table(spark, tables_dir, "raw_order_items"))

@@ -92,3 +92,43 @@ def net_revenue_by_category_report(spark: SparkSession, tables_dir: str) -> Data
     products = read_table(spark, tables_dir, "raw_products")
     orders = read_table(spark, tables_dir, "raw_orders")
     return revenue.revenue_by_status(items, products, orders)
+
+
+REVENUE_BY_CATALOG_STATUS_SQL = """
+WITH p AS (
+  SELECT product_id, CASE WHEN bool_or(active_flag) THEN 'active'
+                          WHEN bool_or(NOT active_flag) THEN 'inactive' ELSE 'unflagged' END AS s
+  FROM raw_products WHERE dt = (SELECT max(dt) FROM raw_products) AND product_id IS NOT NULL
+  GROUP BY 1)
+SELECT i.dt AS order_date, coalesce(p.s, 'unknown') AS catalog_status,
+       count(*)::BIGINT AS line_count, sum(CAST(i.line_total AS DECIMAL(18,2)))::DOUBLE AS revenue
+FROM raw_order_items i LEFT JOIN p ON p.product_id = i.product_id GROUP BY 1, 2
+"""
+
+CUSTOMER_VALUE_SQL = """
+WITH o AS (SELECT DISTINCT customer_id, order_id FROM raw_orders
+           WHERE customer_id IS NOT NULL AND order_id IS NOT NULL),
+v AS (SELECT o.customer_id, count(DISTINCT o.order_id)::BIGINT AS orders,
+             sum(CAST(i.line_total AS DECIMAL(18,2)))::DOUBLE AS revenue
+      FROM o LEFT JOIN raw_order_items i ON i.order_id = o.order_id GROUP BY 1),
+c AS (SELECT customer_id, max(dt) AS last_order_dt FROM raw_orders
+      WHERE customer_id IS NOT NULL GROUP BY 1)
+SELECT c.customer_id, coalesce(v.orders, 0) AS orders, v.revenue, c.last_order_dt,
+       EXISTS (SELECT 1 FROM raw_customers r WHERE r.customer_id = c.customer_id
+               AND r.dt = (SELECT max(dt) FROM raw_customers)) AS known_customer
+FROM c LEFT JOIN v ON v.customer_id = c.customer_id
+"""
+
+
+def revenue_by_catalog_status_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue per landing date of active, inactive and unknown products,
+    which shows what reports by category leave out."""
+    return revenue.revenue_by_catalog_status(read_table(spark, tables_dir, "raw_order_items"),
+                                             read_table(spark, tables_dir, "raw_products"))
+
+
+def customer_value_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders, revenue and last order date of every customer, to rank them."""
+    return revenue.customer_value(read_table(spark, tables_dir, "raw_orders"),
+                                  read_table(spark, tables_dir, "raw_order_items"),
+                                  read_table(spark, tables_dir, "raw_customers"))

@@ -16,11 +16,14 @@ Every write replaces the table, so a rerun never doubles rows.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.operators import star
 from quayside.operators.revenue import known_product_items
+from quayside.sources.stored import current_version, read_stored, replace_table
 from quayside.sources.tables import current_snapshot
 
 STAR_DB = "retail_star"
@@ -147,11 +150,16 @@ def refresh_revenue_view(spark: SparkSession, table: str, fact: DataFrame,
     summary = star.revenue_by_date_category(fact_part, products, dates)
     fresh = summary.select("category", "total_orders", "total_quantity", "revenue",
                            "date_key")
-    # the table carries partitionOverwriteMode=dynamic, so only the dates in
-    # ``fresh`` are replaced, whatever the session's default mode is
-    fresh.write.option("partitionOverwriteMode", "dynamic").insertInto(table, overwrite=True)
-    emptied = dates.join(fresh.select("date_key").distinct(), "date_key", "left_anti")
-    for row in emptied.collect():
+    # The summary has a row per date and category; kept, so that it is computed once.
+    fresh.persist()
+    try:
+        # the table carries partitionOverwriteMode=dynamic, so only the dates in
+        # ``fresh`` are replaced, whatever the session's default mode is
+        fresh.write.option("partitionOverwriteMode", "dynamic").insertInto(table, overwrite=True)
+        emptied = dates.join(fresh.select("date_key").distinct(), "date_key", "left_anti").collect()
+    finally:
+        fresh.unpersist()
+    for row in emptied:
         day = row["date_key"].isoformat()
         spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION (date_key = DATE'{day}') "
                   "SELECT CAST(NULL AS STRING), CAST(NULL AS BIGINT), CAST(NULL AS BIGINT), "
@@ -161,3 +169,41 @@ def refresh_revenue_view(spark: SparkSession, table: str, fact: DataFrame,
 def read_revenue_view(spark: SparkSession, table: str) -> DataFrame:
     return spark.table(table).select("date_key", "category", "total_orders",
                                      "total_quantity", "revenue")
+
+
+PRODUCT_HISTORY_SCHEMA = ("product_id string, product_name string, category string, "
+                          "unit_price decimal(10,2), active_flag boolean, valid_from date, "
+                          "valid_to date, is_current boolean")
+
+
+def load_product_history(spark: SparkSession, products: DataFrame, root: str) -> None:
+    """Bring the stored product history up to the latest snapshot of ``products``.
+
+    Only snapshots later than the last one loaded are read.  Versions still
+    valid stand for that last snapshot: each goes on, or ends where the new
+    snapshots differ.  Without a new snapshot nothing changes.
+    """
+    latest = products.select(F.max("dt")).first()[0]
+    last = current_version(spark, root)
+    if latest is None or (last and last["label"] >= latest.isoformat()):
+        return
+    if last is None:
+        history = star.product_versions(products)
+    else:
+        loaded = F.lit(date.fromisoformat(last["label"]))
+        stored = read_stored(spark, root, PRODUCT_HISTORY_SCHEMA)
+        valid = stored.where("is_current")
+        columns = [*star.PRODUCT_COLUMNS, "dt"]
+        after = star.product_versions(
+            valid.withColumn("dt", loaded).withColumn("unit_price", F.col("unit_price").cast("double"))
+            .select(*columns).unionByName(products.where(F.col("dt") > loaded).select(*columns)))
+        begun = valid.select("product_id", F.col("valid_from").alias("_begun"))
+        history = stored.where("not is_current").unionByName(
+            after.join(begun, "product_id", "left")
+            .withColumn("valid_from", F.when(F.col("valid_from") == loaded, F.col("_begun"))
+                        .otherwise(F.col("valid_from"))).drop("_begun"))
+    replace_table(history, root, label=latest.isoformat())
+
+
+def read_product_history(spark: SparkSession, root: str) -> DataFrame:
+    return read_stored(spark, root, PRODUCT_HISTORY_SCHEMA)

@@ -251,3 +251,33 @@ def customer_email_changes_report(spark: SparkSession, tables_dir: str) -> DataF
     """Customers whose email changed from one snapshot to the next."""
     customers = read_table(spark, tables_dir, "raw_customers")
     return star.attribute_changes(customers, "customer_id", star.CUSTOMER_COLUMNS, "email")
+
+
+PRODUCT_HISTORY_SQL = """
+WITH d AS (SELECT dt, row_number() OVER (ORDER BY dt) AS no, lead(dt) OVER (ORDER BY dt) AS next_dt
+           FROM (SELECT DISTINCT dt FROM raw_products)),
+r AS (SELECT DISTINCT dt, product_id, product_name, category, unit_price, active_flag
+      FROM raw_products WHERE product_id IS NOT NULL),
+s AS (SELECT r.*, {'n': product_name, 'c': category, 'p': unit_price, 'a': active_flag}::VARCHAR AS v,
+             count(*) OVER (PARTITION BY dt, product_id) AS k FROM r),
+t AS (SELECT s.*, d.no, d.next_dt, lag(d.no) OVER w AS before, lag(v) OVER w AS old
+      FROM s JOIN d USING (dt) WHERE k = 1 WINDOW w AS (PARTITION BY product_id ORDER BY d.no)),
+u AS (SELECT *, sum(CASE WHEN before = no - 1 AND old = v THEN 0 ELSE 1 END)
+                OVER (PARTITION BY product_id ORDER BY no) AS version FROM t)
+SELECT product_id, arg_max({'x': product_name}, no).x AS product_name,
+       arg_max({'x': category}, no).x AS category,
+       arg_max({'x': unit_price}, no).x::DECIMAL(10,2) AS unit_price,
+       arg_max({'x': active_flag}, no).x AS active_flag, min(dt) AS valid_from,
+       arg_max({'x': next_dt}, no).x AS valid_to, arg_max({'x': next_dt}, no).x IS NULL AS is_current
+FROM u GROUP BY product_id, version
+"""
+
+
+def load_product_history_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Product dimension with history: the earlier snapshots, then the latest one."""
+    products = read_table(spark, tables_dir, "raw_products")
+    root = f"{work_dir(spark, 'star')}/dim_product_history"
+    latest = products.select(F.max("dt")).scalar()
+    star_load.load_product_history(spark, products.where(F.col("dt") < latest), root)
+    star_load.load_product_history(spark, products, root)
+    return star_load.read_product_history(spark, root)

@@ -17,7 +17,8 @@ from quayside.session import build_session
 from quayside.sources.tables import RAW_TABLES
 
 CONTROL_TABLES = ("landed_files", "load_manifests", "column_tags", "access_grants",
-                  "mask_policies", "dq_rules")
+                  "mask_policies", "dq_rules", "products_next", "file_deliveries",
+                  "redelivered_items")
 
 
 def data_root() -> str:
