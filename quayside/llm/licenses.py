@@ -62,12 +62,13 @@ def template_pairs(spark: SparkSession) -> DataFrame:
 
 
 def find_licenses(docs: DataFrame) -> DataFrame:
-    """``docs`` (doc_id, text) with ``n_words`` and ``licenses``.
+    """``docs`` with ``n_words`` and ``licenses``.
 
     ``licenses`` lists label, exact, score (share of the template found), start
     and words of each place, in words from 0; it is empty for a null text.
-    Repeated rows each get the same result.
+    Repeated rows each get the same result.  Columns of these names are replaced.
     """
+    docs = docs.drop("n_words", "licenses")
     split = docs.select("doc_id", F.xxhash64("text").alias("_text"),
                         license_words(F.col("text")).alias("_words"))
     pairs = split.select("doc_id", "_text", "_words", F.posexplode(_word_pairs(F.col("_words"))))

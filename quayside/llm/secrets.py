@@ -23,7 +23,7 @@ ASSIGN = re.compile(r"(password|passwd|secret|token|api_?key)[\"']?\x20*[:=]\x20
 ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
 HEX = re.compile(r"[0-9a-f]{16,}")
 CONTEXT = re.compile(r"(?:pass(?:word|wd|phrase)?|pwd|secret|token|api[_-]?key|credentials?|auth|bearer)"
-                     r"[\"']?\x20*[:=]\x20*[\"']?([^\s\"'`,;<>(){}]{8,256})",
+                     r"[\"']?\x20*[:=]\x20*[\"']?([^\s\"'`,;<>(){}]{8,})",
                      re.ASCII | re.IGNORECASE)
 KINDS = ("assign", "access", "hex", "credential")
 REDACTED = "[SECRET]"
