@@ -1,8 +1,5 @@
 """Incremental runs and click streams over small raw files written here."""
 
-import json
-
-import pytest
 from pyspark.sql import functions as F
 
 from quayside.streaming.clickstream import ClickCounts, curate_clickstream, read_curated_clicks
@@ -12,41 +9,16 @@ from quayside.streaming.incremental import (
     RevenueRefreshJob,
     runs_read,
 )
-
-
-def _write_lines(path, rows):
-    path.parent.mkdir(parents=True, exist_ok=True)
-    path.write_text("".join(json.dumps(r) + "\n" for r in rows))
-
-
-@pytest.fixture()
-def lake(spark, tmp_path):
-    # made-up orders, lines, products and rules for the test
-    products = spark.createDataFrame(
-        [("P1", "Lamp", "Home", 10.0, True, "2026-07-08"),
-         ("P2", "Mug", "Kitchen", 2.5, True, "2026-07-08")],
-        "product_id string, product_name string, category string, unit_price double, "
-        "active_flag boolean, dt string").withColumn("dt", F.col("dt").cast("date"))
-    customers = spark.createDataFrame([("C1", "Ana", "a@x", "NA", "2026-07-08")],
-                                      "customer_id string, customer_name string, email string, "
-                                      "country string, dt string") \
-        .withColumn("dt", F.col("dt").cast("date"))
-    rules = spark.createDataFrame(
-        [("orders", "IsComplete", "order_id"), ("orders", "IsComplete", "customer_id"),
-         ("orders", "IsComplete", "status"), ("orders", "IsUnique", "order_id"),
-         ("order_items", "IsComplete", "product_id")],
-        "ruleset string, rule_type string, column_name string")
-    return {"raw": tmp_path / "raw", "state": tmp_path / "state", "products": products,
-            "customers": customers, "rules": rules}
+from tests.conftest import write_lines
 
 
 def test_runs_read_only_new_files_and_reset_reads_all(spark, lake):
     raw = lake["raw"]
-    _write_lines(raw / "orders/dt=2026-07-08/orders_day1_000_000.json",
+    write_lines(raw / "orders/dt=2026-07-08/orders_day1_000_000.json",
                  [{"order_id": "O1", "customer_id": "C1", "status": "Completed"},
                   {"order_id": "O1", "customer_id": "C1", "status": "Completed"},
                   {"order_id": "O2", "customer_id": None, "status": "Returned"}])
-    _write_lines(raw / "order_items/dt=2026-07-08/order_items_day1_000_000.json",
+    write_lines(raw / "order_items/dt=2026-07-08/order_items_day1_000_000.json",
                  [{"order_id": "O1", "product_id": "P1", "quantity": 2, "unit_price": 10.0,
                    "line_total": 20.0},
                   {"order_id": "O2", "product_id": "P9", "quantity": 1, "unit_price": 1.0,
@@ -55,7 +27,7 @@ def test_runs_read_only_new_files_and_reset_reads_all(spark, lake):
                                 lake["products"], lake["rules"])
     job.run(1)
     job.run(2)  # nothing new: no batch, nothing written
-    _write_lines(raw / "orders/dt=2026-07-09/orders_day2_000_000.json",
+    write_lines(raw / "orders/dt=2026-07-09/orders_day2_000_000.json",
                  [{"order_id": "O3", "customer_id": "C1", "status": "Completed"}])
     job.run(3)
     log = spark.read.schema(RUN_LOG_SCHEMA).parquet(job.run_log)
@@ -86,14 +58,14 @@ def test_runs_read_only_new_files_and_reset_reads_all(spark, lake):
 
 def test_revenue_refresh_adds_late_rows(spark, lake):
     raw = lake["raw"]
-    _write_lines(raw / "order_items/dt=2026-07-08/a.json",
+    write_lines(raw / "order_items/dt=2026-07-08/a.json",
                  [{"order_id": "O1", "product_id": "P1", "quantity": 1, "line_total": 10.0}])
     job = RevenueRefreshJob(spark, str(raw), str(lake["state"]), lake["products"])
     job.run()
-    _write_lines(raw / "order_items/dt=2026-07-09/b.json",
+    write_lines(raw / "order_items/dt=2026-07-09/b.json",
                  [{"order_id": "O2", "product_id": "P2", "quantity": 2, "line_total": 5.0}])
     # a late file for an earlier date adds to it and keeps its earlier rows
-    _write_lines(raw / "order_items/dt=2026-07-08/c.json",
+    write_lines(raw / "order_items/dt=2026-07-08/c.json",
                  [{"order_id": "O3", "product_id": "P1", "quantity": 1, "line_total": 10.0}])
     job.run()
     got = {(str(r.order_date), r.category): (r.total_orders, r.total_quantity, r.total_revenue)
@@ -104,7 +76,7 @@ def test_revenue_refresh_adds_late_rows(spark, lake):
 def test_click_streams_restart_without_loss_or_repeat(spark, tmp_path):
     raw = tmp_path / "raw"
     # made-up click events for the test, one with an unparseable time
-    _write_lines(raw / "clickstream/dt=2026-07-08/a.json",
+    write_lines(raw / "clickstream/dt=2026-07-08/a.json",
                  [{"session_id": "S1", "event_timestamp": "2026-07-08 10:00:00.125",
                    "event_type": "view_item", "page_url": "/p", "device_type": "Mobile"},
                   {"session_id": "S1", "event_timestamp": "2026-07-08 10:00:01.000",
@@ -113,7 +85,7 @@ def test_click_streams_restart_without_loss_or_repeat(spark, tmp_path):
     counts = ClickCounts(spark, str(raw), str(tmp_path / "counts"))
     curate_clickstream(spark, str(raw), out, ckpt)
     counts.run()
-    _write_lines(raw / "clickstream/dt=2026-07-08/b.json",
+    write_lines(raw / "clickstream/dt=2026-07-08/b.json",
                  [{"session_id": "S2", "event_timestamp": "yesterday",
                    "event_type": "view_item", "page_url": "/q", "device_type": "Mobile"}])
     for _ in range(2):
