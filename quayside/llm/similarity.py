@@ -16,8 +16,9 @@ The join therefore runs in three steps:
 3. Inside a region, every set within the radius of a pivot joins its cell.  Two
    sets of one cell need no test, as both are linked to the pivot.  A link
    between cells needs a set within twice the radius of another pivot: only such
-   boundary sets are compared with all others.  A region that is still too large
-   for a task is cut into blocks, and every two blocks are joined as one region.
+   boundary sets are compared with all others.  To count links, every set is.
+   A region that is still too large for a task is cut into blocks, and every two
+   blocks are joined as one region.
 """
 
 from __future__ import annotations
@@ -80,11 +81,14 @@ def class_digests(shingles: np.ndarray, percent: int,
     return out
 
 
-def join_region(sets: list[np.ndarray], percent: int) -> np.ndarray:
-    """For each set of a region the smallest index it is linked to, through others too.
+def join_region(sets: list[np.ndarray], percent: int, weights: np.ndarray | None = None,
+                blocks: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """For each set of a region the smallest index it is linked to, through others too,
+    and the total weight of the other sets it is linked to itself.
 
     Sets are linked if 100 times their common shingles are at least ``percent``
-    times all of theirs.
+    times all of theirs.  With ``blocks``, only links between different blocks
+    are weighed.  Without ``weights`` fewer sets are compared, and the totals are 0.
     """
     n = len(sets)
     sizes = np.array([len(s) for s in sets])
@@ -93,6 +97,7 @@ def join_region(sets: list[np.ndarray], percent: int) -> np.ndarray:
     first = np.concatenate([[0], np.cumsum(np.bincount(token))])
     bounds = np.concatenate([[0], np.cumsum(sizes)])
     label = np.arange(n)
+    total = np.zeros(n, np.int64)
 
     def compare(i: int) -> tuple[np.ndarray, np.ndarray]:
         """Common and all shingles of set ``i`` with every set."""
@@ -102,6 +107,9 @@ def join_region(sets: list[np.ndarray], percent: int) -> np.ndarray:
         return common, sizes + sizes[i] - common
 
     def link(i: int, others: np.ndarray) -> None:
+        if weights is not None:
+            counted = others != i if blocks is None else blocks[others] != blocks[i]
+            total[i] = weights[others[counted]].sum()
         joined = np.unique(label[np.append(others, i)])
         if len(joined) > 1:
             label[np.isin(label, joined)] = joined[0]
@@ -121,11 +129,14 @@ def join_region(sets: list[np.ndarray], percent: int) -> np.ndarray:
         near_set.append(close)
         near_pivot.append(np.full(len(close), pivot))
     near, other = np.concatenate(near_set), np.concatenate(near_pivot)
-    boundary = np.unique(near[(cell[near] != near) & (label[near] != label[other])])
-    for i in boundary:
+    if weights is None:
+        rest = np.unique(near[(cell[near] != near) & (label[near] != label[other])])
+    else:
+        rest = np.flatnonzero(cell != np.arange(n))
+    for i in rest:
         common, either = compare(i)
         link(i, np.flatnonzero(100 * common >= percent * either))
-    return label
+    return label, total
 
 
 def slices(batches: Iterator[pd.DataFrame], rows: int = 500) -> Iterator[pd.DataFrame]:
@@ -231,8 +242,9 @@ def _find_regions(texts: DataFrame, measured: DataFrame, size: int, percent: int
 
 
 def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80,
-                      region_shingles: int = 2_000_000) -> DataFrame:
-    """``doc_id``, ``text_id``, ``n_shingles``, ``component_id`` and ``group_id`` of every row.
+                      region_shingles: int = 2_000_000, count_links: bool = True) -> DataFrame:
+    """``doc_id``, ``text_id``, ``n_shingles``, ``component_id``, ``group_id`` and ``n_links``
+    of every row.
 
     A document's set holds its distinct runs of ``size`` words, A-Z in either
     case alike; a text with fewer words is one run.  Documents are linked if
@@ -241,6 +253,8 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80,
     is linked with nothing.  Repeated rows stay; a null id is never the smallest
     unless it is alone.  ``text_id`` hashes the text; ``group_id`` names the linked
     documents even if none has an id, and is null for a text without words.
+    ``n_links`` is the number of other rows that a row is linked with itself, copies
+    included; without ``count_links``, which saves comparisons, it is null.
     Sets are named by a 64-bit sum of hashes.
     """
     ship_package(docs.sparkSession)
@@ -259,17 +273,29 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80,
         measure, "doc_id long, text_id long, n_shingles long, set_id long"), "shingle-sets")
     some = measured.where("n_shingles > 0")
     regions = _find_regions(texts, some, size, percent, region_shingles)
-    links = connected_components(_region_links(texts, some, regions, size, percent, region_shingles))
-    named = (some.groupBy("set_id").agg(F.min("doc_id").alias("least_id"))
-             .join(links, F.col("set_id") == F.col("node"), "left")
-             .select("set_id", "least_id", F.coalesce("component", "set_id").alias("component")))
+    found = _region_links(texts, some, regions, size, percent, region_shingles, count_links)
+    named = some.groupBy("set_id").agg(F.min("doc_id").alias("least_id"),
+                                       (F.count("*") - 1).alias("n_links"))
+    if count_links:
+        found = stored(found, "links")
+        others = found.groupBy(F.col("a").alias("set_id")).agg(F.sum("weight").alias("weight"))
+        named = named.join(others, "set_id", "left").withColumn(
+            "n_links", F.col("n_links") + F.coalesce("weight", F.lit(0)))
+    else:
+        named = named.withColumn("n_links", F.lit(None).cast("long"))
+    links = connected_components(found.select("a", "b"))
+    named = (named.join(links, F.col("set_id") == F.col("node"), "left")
+             .select("set_id", "least_id", "n_links",
+                     F.coalesce("component", "set_id").alias("component")))
     least = named.groupBy("component").agg(F.min("least_id").alias("component_id"))
     named = named.join(least, "component").select(
-        "set_id", "component_id", F.col("component").alias("group_id"))
+        "set_id", "component_id", F.col("component").alias("group_id"), "n_links")
     return (measured.join(named, "set_id", "left")
             .select("doc_id", "text_id", "n_shingles", F.when(
                 F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id"))
-                .alias("component_id"), "group_id"))
+                .alias("component_id"), "group_id",
+                    F.when(F.col("n_shingles") > 0, F.col("n_links")).otherwise(
+                        F.lit(0 if count_links else None)).cast("long").alias("n_links")))
 
 
 def one_of_each_group(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
@@ -278,7 +304,7 @@ def one_of_each_group(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
     It is the one with the smallest id, of repeated rows one.  Texts without
     words are linked with nothing, so only their repeated rows go.
     """
-    found = similar_documents(docs, size, percent)
+    found = similar_documents(docs, size, percent, count_links=False)
     first = (found.where("group_id is not null").groupBy("group_id")
              .agg(F.min(F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", "text_id")).alias("first"))
              .select("first.doc_id", "first.text_id"))
@@ -290,21 +316,26 @@ def one_of_each_group(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
 
 
 def _region_links(texts: DataFrame, measured: DataFrame, regions: DataFrame, size: int,
-                  percent: int, region_shingles: int) -> DataFrame:
-    """Links (a, b) of sets that connect all linked sets of each region."""
+                  percent: int, region_shingles: int, count_links: bool) -> DataFrame:
+    """Links (a, b) that connect all linked sets of each region.
+
+    ``weight`` sums up to the number of documents of other sets that ``a`` is linked with.
+    """
     # One document stands for all with the same set.
     members = (measured.groupBy("set_id")
-               .agg(F.min(F.struct("text_id", "doc_id")).alias("first"), F.max("n_shingles").alias("n"))
+               .agg(F.min(F.struct("text_id", "doc_id")).alias("first"), F.max("n_shingles").alias("n"),
+                    F.count("*").alias("copies"))
                .join(regions, F.col("set_id") == F.col("node"))
-               .select("component", "set_id", "first.*", "n"))
+               .select("component", "set_id", "first.*", "n", "copies"))
     # Half of what a task holds makes a block; two blocks meet in a task.
     weight = members.groupBy("component").agg(
         F.ceil(2 * F.sum("n") / region_shingles).cast("int").alias("blocks"))
-    block = F.pmod(F.xxhash64("set_id"), F.col("blocks")).cast("int")
+    one_task = F.col("blocks") <= 2
+    block = F.when(one_task, 0).otherwise(F.pmod(F.xxhash64("set_id"), F.col("blocks"))).cast("int")
     placed = stored(members.join(weight, "component").select(
-        "component", "set_id", F.col("doc_id").alias("_id"), F.col("text_id").alias("_text"), F.when(F.col("blocks") <= 2, F.array(F.lit("all"))).otherwise(
-            F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda other: F.concat_ws(
-                "-", F.least(block, other), F.greatest(block, other)))).alias("parts")), "members")
+        "component", "set_id", F.col("doc_id").alias("_id"), F.col("text_id").alias("_text"), "copies",
+        block.alias("block"), F.when(one_task, F.array(F.lit(0))).otherwise(
+            F.sequence(F.lit(0), F.col("blocks") - 1)).alias("others")), "members")
 
     def read_sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for part in slices(batches):
@@ -314,22 +345,29 @@ def _region_links(texts: DataFrame, measured: DataFrame, regions: DataFrame, siz
     def join(region: pd.DataFrame) -> pd.DataFrame:
         region = region.drop_duplicates("set_id").sort_values("set_id")
         names = region["set_id"].to_numpy()
-        label = join_region([np.asarray(s, np.int64) for s in region["shingles"]], percent)
-        apart = label != np.arange(len(label))
-        return pd.DataFrame({"a": names[apart], "b": names[label[apart]]})
+        # Links inside a block are weighed where it is joined with itself.
+        alone = region["low"].iloc[0] == region["high"].iloc[0]
+        label, total = join_region(
+            [np.asarray(s, np.int64) for s in region["shingles"]], percent,
+            region["copies"].to_numpy() if count_links else None,
+            None if alone else region["block"].to_numpy())
+        some = (label != np.arange(len(label))) | (total > 0)
+        return pd.DataFrame({"a": names[some], "b": names[label[some]], "weight": total[some]})
 
     # Few documents are in a region; most others are not moved for the join.
     texts = _marked(texts, placed.select(F.col("_text").alias("text_id")))
     return (texts.join(placed, (F.col("text_id") == F.col("_text"))
                        & F.col("doc_id").eqNullSafe(F.col("_id")))
-            .select("component", "set_id", "parts", "text")
-            .mapInPandas(read_sets, "component long, set_id long, parts array<string>, "
-                                    "shingles array<long>")
-            .withColumn("part", F.explode("parts")).drop("parts")
-            .groupBy("component", "part").applyInPandas(join, "a long, b long"))
+            .select("component", "set_id", "copies", "block", "others", "text")
+            .mapInPandas(read_sets, "component long, set_id long, copies long, block int, "
+                                    "others array<int>, shingles array<long>")
+            .withColumn("other", F.explode("others")).drop("others")
+            .withColumn("low", F.least("block", "other"))
+            .withColumn("high", F.greatest("block", "other")).drop("other")
+            .groupBy("component", "low", "high").applyInPandas(join, "a long, b long, weight long"))
 
 
 def similar_documents_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Groups of documents with 90% of their three-word shingles in common."""
+    """Groups and links of documents with 90% of their three-word shingles in common."""
     return similar_documents(read_table(spark, tables_dir, "documents"), size=3, percent=90).select(
-        "doc_id", "n_shingles", "component_id")
+        "doc_id", "n_shingles", "component_id", "n_links")
