@@ -5,6 +5,11 @@ checked for validity and then permuted within their own format by a Feistel
 network.  The permutation depends on the key alone, so equal values stay equal
 across documents, different ones stay different, and who holds the key can
 reverse it.
+
+Dates are found as year-month-day with hyphens, and with the year last after day
+and month in either order.  Two-digit years and names of months are not.  Phone
+numbers are found in groups of 3, 3 and 4 digits, and in any grouping after a plus
+sign and country code; other national forms are not.
 """
 
 from __future__ import annotations
@@ -26,10 +31,15 @@ KINDS = ("email", "card", "phone", "address", "date")
 EMAIL = re.compile(r"[A-Za-z0-9][A-Za-z0-9._%+-]{0,63}(?=@[A-Za-z0-9-]+\.[A-Za-z0-9])")
 NUMBER = re.compile(
     r"(?P<address>(?<![\w.])\d{1,3}(?:\.\d{1,3}){3}(?![\w]|\.\d))"
-    r"|(?P<date>(?<![\w-])(?:19|20)\d\d-\d\d-\d\d(?![\w-]))"
+    r"|(?P<date>(?<![\w-])(?:19|20)\d\d-\d\d-\d\d(?![\w-])"
+    r"|(?<![\w./-])\d\d?(?P<sep>[./-])\d\d?(?P=sep)(?:19|20)\d\d(?![\w/-]|\.\d))"
     r"|(?P<phone>(?<!\w)(?:\+\d{1,3}[ .-]?\(\d{3}\)|\+\d{1,3}[ .-]\d{3}|\(\d{3}\)|(?<![\d-])\d{3}(?=-\d{3}-))"
-    r"[ .-]?\d{3}[ .-]?\d{4}(?!\w))"
+    r"[ .-]?\d{3}[ .-]?\d{4}(?!\w)"
+    r"|(?<!\w)\+\d{1,3}(?:[ .-]?\(0\))?(?:[ .-]?(?:\(\d{2,5}\)|\d)){5,14}(?!\w))"
     r"|(?P<card>(?<![\w.-])\d(?:[ -]?\d){12,18}(?![\w]|[.-]\d))")
+# The country code, by its length if no other character ends it, and a zero in brackets.
+COUNTRY = re.compile(r"\+(?:\d{1,3}(?=\D)|[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]"
+                     r"|\d{3})(?:[ .-]?\(0\))?")
 FIRST_DAY, LAST_DAY = date(1900, 1, 1).toordinal(), date(2099, 12, 31).toordinal()
 ROUNDS = 8
 
@@ -77,6 +87,33 @@ def _permute_digits(digits: str, key: bytes, purpose: str, inverse: bool) -> str
     return str(permute(int(digits), 10 ** len(digits), key, purpose, inverse)).zfill(len(digits))
 
 
+def _permute_date(value: str, key: bytes, inverse: bool) -> str | None:
+    """Another date written like ``value``: same order, separators and widths."""
+    parts = re.split(r"[./-]", value)
+    numbers = [*map(int, parts)]
+    # Day first unless only month first is a date.
+    orders = [(0, 1, 2)] if len(parts[0]) == 4 else [(2, 1, 0), (2, 0, 1)]
+
+    def day_of(order: tuple[int, ...]) -> int | None:
+        try:
+            return date(*[numbers[i] for i in order]).toordinal() - FIRST_DAY
+        except ValueError:
+            return None
+
+    order = next((o for o in orders if day_of(o) is not None), None)
+    if order is None:
+        return None
+    day = day_of(order)
+    # Dates that would be written in another way are permuted again.
+    while True:
+        day = permute(day, LAST_DAY - FIRST_DAY + 1, key, "date", inverse)
+        new = date.fromordinal(FIRST_DAY + day)
+        fields = dict(zip(order, (new.year, new.month, new.day)))
+        digits = [str(fields[i]).zfill(len(parts[i])) for i in range(3)]
+        if [*map(len, digits)] == [*map(len, parts)] and (order != (2, 0, 1) or new.day > 12):
+            return _fill(value, "".join(digits))
+
+
 def pseudonym(kind: str, value: str, key: bytes, inverse: bool = False) -> str | None:
     """The pseudonym of ``value`` in its format, or None if it is not valid."""
     digits = "".join(filter(str.isdigit, value))
@@ -87,7 +124,11 @@ def pseudonym(kind: str, value: str, key: bytes, inverse: bool = False) -> str |
         body = digits[0] + _permute_digits(digits[1:-1], key, kind, inverse)
         return _fill(value, body + luhn_digit(body))
     if kind == "phone":
-        return _fill(value, digits[:-10] + _permute_digits(digits[-10:], key, kind, inverse))
+        if not 8 <= len(digits) <= 15:
+            return None
+        country = COUNTRY.match(value)
+        kept = sum(map(str.isdigit, country[0])) if country else 0
+        return _fill(value, digits[:kept] + _permute_digits(digits[kept:], key, kind, inverse))
     if kind == "address":
         parts = [*map(int, value.split("."))]
         if max(parts) > 255:
@@ -95,12 +136,7 @@ def pseudonym(kind: str, value: str, key: bytes, inverse: bool = False) -> str |
         changed = permute(int.from_bytes(bytes(parts), "big"), 2 ** 32, key, kind, inverse)
         return ".".join(map(str, changed.to_bytes(4, "big")))
     if kind == "date":
-        try:
-            day = date.fromisoformat(value).toordinal() - FIRST_DAY
-        except ValueError:
-            return None
-        changed = permute(day, LAST_DAY - FIRST_DAY + 1, key, kind, inverse)
-        return date.fromordinal(FIRST_DAY + changed).isoformat()
+        return _permute_date(value, key, inverse)
     # The name in an e-mail address: letters become letters, digits digits.
     bases = [26 if c.isalpha() else 10 if c.isdigit() else 1 for c in value]
     size = number = 0
