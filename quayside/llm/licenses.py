@@ -5,7 +5,9 @@ words of a document is joined to the places where templates hold the same pair.
 Each match votes for a diagonal, the document position less the template
 position: a copy of a template is a run of votes on one diagonal, and a word
 added or left out moves the rest to a neighbouring one.  Neighbouring diagonals
-are merged, and what they cover of a template is its score.
+are merged, and what they cover of a template is its score.  A notice may differ
+from its template by one word in eight or part of it, but not in the words that
+name the license.  A word whose neighbours all differ counts as different too.
 """
 
 from __future__ import annotations
@@ -17,21 +19,34 @@ from quayside.sources.tables import read_table
 
 # Phrases that count only word for word.
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
-# Notices that may differ by a few words.
-NOTICES = {
-    "released under the mit license": "mit",
-    "permission is hereby granted free of charge to any person obtaining a copy": "mit",
-    "licensed under the apache license version 2 0": "apache-2.0",
-    "licensed under the gnu general public license": "gpl",
-    "licensed under the gnu lesser general public license": "lgpl",
-    "licensed under cc by nc 4 0": "cc-by-nc",
-    "licensed under cc by sa 4 0": "cc-by-sa",
-    "subject to the terms of the mozilla public license": "mpl",
-    "redistribution and use in source and binary forms with or without modification": "bsd",
-    "this is free and unencumbered software released into the public domain": "unlicense",
+# Names of licenses in notices, and the two words of each that tell it from the others.
+NAMES = {
+    "mit license": ("mit", "mit license"),
+    "apache license version 2 0": ("apache-2.0", "apache license"),
+    "gnu general public license": ("gpl", "gnu general"),
+    "gnu lesser general public license": ("lgpl", "lesser general"),
+    "gnu affero general public license": ("agpl", "affero general"),
+    "mozilla public license": ("mpl", "mozilla public"),
+    "bsd license": ("bsd", "bsd license"),
+    "3 clause bsd license": ("bsd", "clause bsd"),
+    "isc license": ("isc", "isc license"),
+}
+# Notices that may differ by a few words, with label and telling words, if any.
+NOTICES = {f"{start} the {name}": found for name, found in NAMES.items()
+           for start in ("licensed under", "under the terms of")} | {
+    "permission is hereby granted free of charge to any person obtaining a copy": ("mit", None),
+    "you may not use this file except in compliance with the license": ("apache-2.0", None),
+    "licensed under cc by nc 4 0": ("cc-by-nc", "by nc"),
+    "licensed under cc by sa 4 0": ("cc-by-sa", "by sa"),
+    "creative commons attribution noncommercial 4 0": ("cc-by-nc", "attribution noncommercial"),
+    "creative commons attribution sharealike 4 0": ("cc-by-sa", "attribution sharealike"),
+    "redistribution and use in source and binary forms with or without modification": ("bsd", None),
+    "permission to use copy modify and or distribute this software for any purpose": ("isc", None),
+    "this is free and unencumbered software released into the public domain": ("unlicense", None),
 }
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-MIN_COVER = 0.8
+#: A template may have one changed word for each so many words or part of them.
+WORDS_PER_CHANGE = 8
 MAX_SHIFT = 2
 
 
@@ -52,13 +67,25 @@ def _word_pairs(words: Column) -> Column:
 
 
 def template_pairs(spark: SparkSession) -> DataFrame:
-    """The word pairs of every template: some hundred rows, whatever the corpus."""
-    rows = [(text, label, text in PHRASES, i, len(words) - 1, words[i], words[i + 1])
-            for text, label in (PHRASES | NOTICES).items() for words in [text.split()]
-            for i in range(len(words) - 1)]
-    return spark.createDataFrame(rows, "template string, label string, exact boolean, place int, "
-                                       "pairs int, first string, second string").withColumn(
-        "pair", F.xxhash64("first", "second"))
+    """The word pairs of every template: some hundred rows, whatever the corpus.
+
+    ``telling`` is the place of the pair that names the license, -1 if any will do,
+    and ``name`` its hash; ``changes`` is the number of words that may differ.
+    """
+    templates = {text: (label, None) for text, label in PHRASES.items()} | NOTICES
+    rows = []
+    for text, (label, name) in templates.items():
+        words = text.split()
+        pairs = [*zip(words, words[1:])]
+        telling = pairs.index(tuple(name.split())) if name else -1
+        changes = 0 if text in PHRASES else -(-len(words) // WORDS_PER_CHANGE)
+        rows += [(text, label, text in PHRASES, i, len(pairs), changes, telling, *pairs[telling], *pair)
+                 for i, pair in enumerate(pairs)]
+    return spark.createDataFrame(
+        rows, "template string, label string, exact boolean, place int, pairs int, changes int, "
+              "telling int, name_first string, name_second string, first string, second string"
+    ).withColumn("pair", F.xxhash64("first", "second")).withColumn(
+        "name", F.xxhash64("name_first", "name_second")).drop("name_first", "name_second")
 
 
 def find_licenses(docs: DataFrame) -> DataFrame:
@@ -71,14 +98,21 @@ def find_licenses(docs: DataFrame) -> DataFrame:
     docs = docs.drop("n_words", "licenses")
     split = docs.select("doc_id", F.xxhash64("text").alias("_text"),
                         license_words(F.col("text")).alias("_words"))
-    pairs = split.select("doc_id", "_text", "_words", F.posexplode(_word_pairs(F.col("_words"))))
+    # Which licenses a document names: common words vote for these alone.
+    names = F.array(*[F.xxhash64(*map(F.lit, name.split()))
+                      for name in sorted({name for _, name in NOTICES.values() if name})])
+    split = (split.withColumn("_pairs", _word_pairs(F.col("_words")))
+             .withColumn("_names", F.array_intersect("_pairs", names)))
+    pairs = split.select("doc_id", "_text", "_words", "_names", F.posexplode("_pairs"))
     # The templates are constants of this module, so this side is always small.
     votes = (pairs.join(F.broadcast(template_pairs(docs.sparkSession)), F.col("col") == F.col("pair"))
              .where((F.get("_words", F.col("pos")) == F.col("first"))
-                    & (F.get("_words", F.col("pos") + 1) == F.col("second")))
-             .select("doc_id", "_text", "template", "label", "exact", "pairs", "place", "pos",
+                    & (F.get("_words", F.col("pos") + 1) == F.col("second"))
+                    & ((F.col("telling") < 0) | F.array_contains("_names", F.col("name"))))
+             .select("doc_id", "_text", "template", "label", "exact", "pairs", "changes", "telling",
+                     "place", "pos",
                      (F.col("pos") - F.col("place")).alias("diagonal")).distinct())
-    group = ["doc_id", "_text", "template", "label", "exact", "pairs"]
+    group = ["doc_id", "_text", "template", "label", "exact", "pairs", "changes", "telling"]
     diagonals = votes.groupBy(*group, "diagonal").agg(
         F.collect_set("place").alias("places"), F.min("pos").alias("start"),
         F.max("pos").alias("last"))
@@ -88,11 +122,15 @@ def find_licenses(docs: DataFrame) -> DataFrame:
     places = (diagonals.withColumn("_new", apart.cast("int"))
               .withColumn("_band", F.sum("_new").over(along))
               .groupBy(*group, "_band")
-              .agg(F.size(F.array_distinct(F.flatten(F.collect_list("places")))).alias("covered"),
+              .agg(F.array_distinct(F.flatten(F.collect_list("places"))).alias("covered"),
                    F.min("start").alias("start"), (F.max("last") + 2).alias("end"))
-              .withColumn("score", F.col("covered") / F.col("pairs"))
+              .withColumn("score", F.size("covered") / F.col("pairs"))
+              # Each covered pair holds the word at its place and the next.
+              .withColumn("same", F.size(F.array_union(
+                  "covered", F.transform("covered", lambda place: place + 1))))
               .where(F.when(F.col("exact"), F.col("score") == 1).otherwise(
-                  (F.col("score") >= MIN_COVER)
+                  (F.col("same") >= F.col("pairs") + 1 - F.col("changes"))
+                  & ((F.col("telling") < 0) | F.array_contains("covered", F.col("telling")))
                   & (F.col("end") - F.col("start") <= F.col("pairs") + 1 + 2 * MAX_SHIFT))))
     found = places.groupBy(F.col("doc_id").alias("_id"), F.col("_text").alias("_found")).agg(
         F.array_sort(F.collect_list(F.struct(
