@@ -103,7 +103,8 @@ def find_licenses(docs: DataFrame) -> DataFrame:
                       for name in sorted({name for _, name in NOTICES.values() if name})])
     split = (split.withColumn("_pairs", _word_pairs(F.col("_words")))
              .withColumn("_names", F.array_intersect("_pairs", names)))
-    pairs = split.select("doc_id", "_text", "_words", "_names", F.posexplode("_pairs"))
+    # An inner explode would add a filter on "_pairs" that splits the text again for every word.
+    pairs = split.select("doc_id", "_text", "_words", "_names", F.posexplode_outer("_pairs"))
     # The templates are constants of this module, so this side is always small.
     votes = (pairs.join(F.broadcast(template_pairs(docs.sparkSession)), F.col("col") == F.col("pair"))
              .where((F.get("_words", F.col("pos")) == F.col("first"))
