@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.llm.components import connected_components
-from quayside.llm.text import stored
+from quayside.llm.text import stored, whole_groups
 from quayside.session import ship_package
 from quayside.sources.tables import read_table
 
@@ -133,24 +133,12 @@ def linked_fingerprints(prints: DataFrame, distance: int = 4, block: int = BLOCK
                  .otherwise(F.col("entry")).alias("entry")))
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        entry, known = np.empty(0, np.int64), np.empty(0, np.int64)
-
-        def links(upto: int | None) -> pa.RecordBatch:
-            a, b = entry_links(entry[:upto], known[:upto].view(np.uint64), distance)
+        for batch in whole_groups(batches, "entry"):
+            a, b = entry_links(batch["entry"].to_numpy(),
+                               batch["fingerprint"].to_numpy().view(np.uint64), distance)
             pairs = np.unique(np.column_stack([a, b]).view(np.int64), axis=0)
-            return pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])],
-                                              names=["a", "b"])
-
-        for batch in batches:
-            entry = np.concatenate([entry, batch["entry"].to_numpy()])
-            known = np.concatenate([known, batch["fingerprint"].to_numpy()])
-            if len(entry):
-                # The last entry may go on in the next batch.
-                whole = int(np.searchsorted(entry, entry[-1]))
-                yield links(whole)
-                entry, known = entry[whole:], known[whole:]
-        if len(entry):
-            yield links(None)
+            yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])],
+                                             names=["a", "b"])
 
     return (index.repartition("entry").sortWithinPartitions("entry")
             .mapInArrow(verify, "a long, b long"))

@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -82,3 +86,20 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     path = work_dir(df.sparkSession, purpose)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def whole_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
+    """The rows of ``batches``, sorted by ``key``, cut anew so that equal keys stay together."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        if not len(batch):
+            continue
+        first = pc.index(batch[key], batch[key][-1]).as_py()
+        if held and (first or held[0][key][0] != batch[key][0]):
+            yield pa.concat_batches([*held, batch.slice(0, first)])
+            held = []
+        elif first:
+            yield batch.slice(0, first)
+        held.append(batch.slice(first))
+    if held:
+        yield pa.concat_batches(held)

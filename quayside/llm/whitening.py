@@ -13,18 +13,16 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.llm.text import stored
 from quayside.session import ship_package
-from quayside.sources.tables import read_table
 
 #: Components with a smaller share of the variance are rounding errors.
 LEAST_SHARE = 1e-12
-GRID, OFFSET = 64, 1_000_000
-#: Larger entries are not exact on the grid.
-LARGEST = 2.0 ** 46
+#: Doubles from here on are not exact whole numbers.
+LARGEST = 2.0 ** 53
 
 
 def count_above(matrix: np.ndarray, shift: float) -> int:
@@ -200,15 +198,12 @@ def whiten(vectors: DataFrame, components: int = 16) -> DataFrame:
                     F.lit(error).alias("identity_error")))
 
 
-def on_grid(vector: Column) -> Column:
-    """The entries as whole numbers, which sum exactly; null if one is null or not finite."""
+def on_grid(vector: Column, steps: int = 64) -> Column:
+    """The entries as whole numbers of 1 / ``steps``, rounded down, so that sums are exact.
+
+    Null if an entry is null, not finite, or too large to be exact.
+    """
     entries = F.transform(vector, lambda entry: entry.cast("double"))
     # NaN is greater than any number.
-    fits = F.forall(entries, lambda entry: entry.isNotNull() & (F.abs(entry) < LARGEST))
-    return F.when(fits, F.transform(entries, lambda entry: F.floor(GRID * entry) + OFFSET))
-
-
-def whitening_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The embeddings on a grid of 1/64, whitened to 16 components."""
-    vectors = read_table(spark, tables_dir, "embeddings")
-    return whiten(vectors.select("vec_id", on_grid(F.col("embedding")).alias("vector")))
+    fits = F.forall(entries, lambda entry: entry.isNotNull() & (F.abs(entry) * steps < LARGEST))
+    return F.when(fits, F.transform(entries, lambda entry: F.floor(steps * entry)))
