@@ -83,10 +83,11 @@ def daily_category_revenue(items: DataFrame, products: DataFrame) -> DataFrame:
             .agg(*revenue_measures()))
 
 
-def category_revenue(fact: DataFrame, dim_product: DataFrame) -> DataFrame:
+def category_revenue(fact: DataFrame, dim_product: DataFrame,
+                     on: tuple[str, ...] = ("product_id",)) -> DataFrame:
     """Revenue per category over the fact joined to the product dimension."""
-    joined = fact.select("product_id", "line_total").join(
-        dim_product.select("product_id", "category"), "product_id", "inner")
+    joined = fact.select(*on, "line_total").join(
+        dim_product.select(*on, "category"), [*on], "inner")
     return joined.groupBy("category").agg(money_sum("line_total").alias("revenue"))
 
 

@@ -179,17 +179,17 @@ def dim_date(fact: DataFrame, date_col: str = "dt") -> DataFrame:
     return dates.select("date_key", *date_parts("date_key"))
 
 
-def revenue_by_date_category(fact: DataFrame, products: DataFrame,
-                             dates: DataFrame) -> DataFrame:
+def revenue_by_date_category(fact: DataFrame, products: DataFrame, dates: DataFrame,
+                             on: tuple[str, ...] = ("product_id",)) -> DataFrame:
     """Daily category revenue over the star join: fact to product on
-    product_id and to the date dimension on dt = date_key.
+    ``on`` and to the date dimension on dt = date_key.
 
     The date dimension has one row per calendar day present in the fact, so
     its size is bounded by the number of days covered (a few thousand rows
     for decades of data); it is broadcast, as the replicated dimension it is.
     """
-    joined = (fact.select("dt", "product_id", "order_id", "quantity", "line_total")
-              .join(products.select("product_id", "category"), "product_id", "inner")
+    joined = (fact.select("dt", *on, "order_id", "quantity", "line_total")
+              .join(products.select(*on, "category"), [*on], "inner")
               .join(F.broadcast(dates.select("date_key")),
                     F.col("dt") == F.col("date_key"), "inner"))
     return joined.groupBy("date_key", "category").agg(*revenue_measures(revenue_name="revenue"))

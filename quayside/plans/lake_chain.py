@@ -39,8 +39,8 @@ def run_lake(spark: SparkSession, raw_root: str, dq_rules: DataFrame, out_root:
     star_root = f"{out_root}/star"
     names = star_load.load_star(spark, customers, products, items, star_root)
     view = star_load.create_revenue_view(
-        spark, spark.table(names["fact_order_items"]), spark.table(names["dim_product"]),
-        spark.table(names["dim_date"]), star_root)
+        spark, spark.table(names["fact_order_items"]), spark.table(names[star_load.PRODUCT_SLICES]),
+        spark.table(names["dim_date"]), star_root, on=star_load.SLICE_KEYS)
     return compare_revenue(consumption_job.read_consumption(spark, revenue_path),
                            star_load.read_revenue_view(spark, view))
 

@@ -3,10 +3,12 @@
 Tables are written as catalog tables over Parquet folders under a star root:
 
 * ``dim_customer`` range-partitioned and sorted by ``customer_id``;
-* ``dim_product`` bucketed by ``product_id`` and sorted by ``category``;
-* ``fact_order_items`` bucketed by ``product_id`` (same bucket count) and
-  sorted by it, so the fact-to-product join reads matching buckets side by
-  side without an exchange;
+* ``dim_product`` range-partitioned and sorted by ``product_id``;
+* ``fact_order_items`` bucketed by ``product_id`` and ``slice``, a hash of the order:
+  the lines of a best-seller are spread over several buckets, so no task writes or
+  joins them all;
+* ``product_slices``: ``dim_product`` once for every slice, bucketed alike, so the
+  fact-to-product join reads matching buckets side by side without an exchange;
 * ``dim_date`` sorted by ``date_key``;
 * ``mv_daily_category_revenue`` partitioned by ``date_key``: the stored
   summary, refreshed per date with partition overwrites.
@@ -28,6 +30,11 @@ from quayside.sources.tables import current_snapshot
 
 STAR_DB = "retail_star"
 VIEW_TABLE = "mv_daily_category_revenue"
+PRODUCT_SLICES = "product_slices"
+#: Buckets that the lines of one product are spread over, at most.
+SLICES = 8
+#: What the fact and ``product_slices`` are bucketed by and joined on.
+SLICE_KEYS = ("product_id", "slice")
 
 
 def default_buckets(spark: SparkSession) -> int:
@@ -45,14 +52,24 @@ def write_sorted_table(df: DataFrame, table: str, path: str, sort_cols: list[str
      .write.mode("overwrite").option("path", path).format("parquet").saveAsTable(table))
 
 
-def write_bucketed_table(df: DataFrame, table: str, path: str, key: str,
-                         sort_cols: list[str], buckets: int) -> None:
-    """Hash-bucket by ``key`` into ``buckets`` files and sort each bucket by
-    ``sort_cols``.  Rows are first moved to the task of their bucket, so that
-    not every task writes a file to every bucket.  Tables bucketed alike on the
-    join key are joined bucket by bucket with no shuffle."""
-    (df.repartition(buckets, key).write.mode("overwrite").option("path", path).format("parquet")
-     .bucketBy(buckets, key).sortBy(*sort_cols).saveAsTable(table))
+def write_bucketed_table(df: DataFrame, table: str, path: str, keys: tuple[str, ...],
+                         buckets: int) -> None:
+    """Hash-bucket by ``keys`` into ``buckets`` files, each sorted by them.  Rows are
+    first moved to the task of their bucket, so that not every task writes a file
+    to every bucket.  Tables bucketed alike on the join keys are joined bucket by
+    bucket with no shuffle."""
+    (df.repartition(buckets, *keys).write.mode("overwrite").option("path", path).format("parquet")
+     .bucketBy(buckets, *keys).sortBy(*keys).saveAsTable(table))
+
+
+def sliced_fact(fact: DataFrame) -> DataFrame:
+    """``fact`` with the slice of each line; the lines of an order stay together."""
+    return fact.withColumn("slice", F.pmod(F.xxhash64("order_id"), F.lit(SLICES)).cast("int"))
+
+
+def product_slices(products: DataFrame) -> DataFrame:
+    """Every product once for each slice that its lines can be in."""
+    return products.withColumn("slice", F.explode(F.sequence(F.lit(0), F.lit(SLICES - 1))))
 
 
 def build_star(customers: DataFrame, products: DataFrame,
@@ -77,16 +94,21 @@ def rejected_keys(customers: DataFrame, products: DataFrame) -> DataFrame:
 
 def write_star_table(spark: SparkSession, name: str, df: DataFrame, star_root: str,
                      buckets: int | None = None, db: str = STAR_DB) -> str:
-    """Write one star table with its layout; returns the qualified name."""
+    """Write one star table with its layout; returns the qualified name.
+
+    ``df`` has the declared columns; ``product_slices`` is made from ``dim_product``.
+    """
     ensure_database(spark, star_root, db)
     table, path = f"{db}.{name}", f"{star_root}/{name}"
     n = buckets or default_buckets(spark)
     if name == "dim_customer":
         write_sorted_table(df, table, path, ["customer_id"])
     elif name == "dim_product":
-        write_bucketed_table(df, table, path, "product_id", ["category"], n)
+        write_sorted_table(df, table, path, ["product_id"])
+    elif name == PRODUCT_SLICES:
+        write_bucketed_table(product_slices(df), table, path, SLICE_KEYS, n)
     elif name == "fact_order_items":
-        write_bucketed_table(df, table, path, "product_id", ["product_id"], n)
+        write_bucketed_table(sliced_fact(df), table, path, SLICE_KEYS, n)
     elif name == "dim_date":
         write_sorted_table(df, table, path, ["date_key"])
     else:
@@ -97,8 +119,8 @@ def write_star_table(spark: SparkSession, name: str, df: DataFrame, star_root: s
 def load_star(spark: SparkSession, customers: DataFrame, products: DataFrame,
               items: DataFrame, star_root: str, buckets: int | None = None,
               db: str = STAR_DB) -> dict[str, str]:
-    """Write dimensions, then the fact, then the date dimension read from the
-    stored fact; the rejected dimension keys go to ``<star_root>/rejects``."""
+    """Write dimensions, then the fact, then the date dimension and the sliced products
+    read from the stored tables; the rejected dimension keys go to ``<star_root>/rejects``."""
     tables = build_star(customers, products, items)
     names = {}
     for name in ("dim_customer", "dim_product", "fact_order_items"):
@@ -106,6 +128,8 @@ def load_star(spark: SparkSession, customers: DataFrame, products: DataFrame,
     stored_fact = spark.table(names["fact_order_items"])
     names["dim_date"] = write_star_table(spark, "dim_date", star.dim_date(stored_fact),
                                          star_root, buckets, db)
+    names[PRODUCT_SLICES] = write_star_table(
+        spark, PRODUCT_SLICES, spark.table(names["dim_product"]), star_root, buckets, db)
     rejected_keys(customers, products).write.mode("overwrite").parquet(f"{star_root}/rejects")
     return names
 
@@ -122,12 +146,14 @@ def table_row_counts(spark: SparkSession, names: dict[str, str]) -> DataFrame:
 
 
 def create_revenue_view(spark: SparkSession, fact: DataFrame, products: DataFrame,
-                        dates: DataFrame, star_root: str, db: str = STAR_DB) -> str:
+                        dates: DataFrame, star_root: str, db: str = STAR_DB,
+                        on: tuple[str, ...] = ("product_id",)) -> str:
     """Store daily category revenue over the star join as a table
-    partitioned by ``date_key``; returns its qualified name."""
+    partitioned by ``date_key``; returns its qualified name.  Over the stored fact and
+    ``product_slices``, joined on ``SLICE_KEYS``, no line moves for the join."""
     ensure_database(spark, star_root, db)
     table = f"{db}.{VIEW_TABLE}"
-    summary = star.revenue_by_date_category(fact, products, dates)
+    summary = star.revenue_by_date_category(fact, products, dates, on)
     (summary.select("category", "total_orders", "total_quantity", "revenue", "date_key")
      .write.mode("overwrite").option("path", f"{star_root}/{VIEW_TABLE}")
      .option("partitionOverwriteMode", "dynamic")

@@ -126,6 +126,8 @@ def load_star_schema_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load the four star tables and report each one's row count."""
     customers, products, items = _raw(spark, tables_dir)
     names = star_load.load_star(spark, customers, products, items, work_dir(spark, "star"))
+    # A copy of the product dimension, not a table of the schema.
+    names.pop(star_load.PRODUCT_SLICES)
     return star_load.table_row_counts(spark, names)
 
 
@@ -152,7 +154,7 @@ def load_dim_product_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def load_fact_order_items_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The stored order-items fact."""
-    return _load_one(spark, tables_dir, "fact_order_items")
+    return _load_one(spark, tables_dir, "fact_order_items").drop("slice")
 
 
 def build_dim_date_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -217,22 +219,22 @@ def refresh_revenue_view_report(spark: SparkSession, tables_dir: str) -> DataFra
 
 def bucketed_fact_product_join_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Category revenue over fact and product tables stored bucketed alike by
-    product_id; the join is a sort-merge join on the stored buckets, so no
-    rows move between workers for it."""
+    product and slice; the join is a sort-merge join on the stored buckets, so no
+    rows move between workers for it, and a best-seller's lines are in several."""
     customers, products, items = _raw(spark, tables_dir)
     root = work_dir(spark, "star")
     tables = star_load.build_star(customers, products, items)
     fact = star_load.write_star_table(spark, "fact_order_items", tables["fact_order_items"], root)
-    dim = star_load.write_star_table(spark, "dim_product", tables["dim_product"], root)
+    dim = star_load.write_star_table(spark, star_load.PRODUCT_SLICES, tables["dim_product"], root)
     return bucketed_category_revenue(spark, fact, dim)
 
 
 def bucketed_category_revenue(spark: SparkSession, fact_table: str,
                               dim_table: str) -> DataFrame:
-    """Category revenue over two stored tables bucketed by product_id."""
+    """Category revenue over two stored tables bucketed by product and slice."""
     fact = spark.table(fact_table)
     dim = spark.table(dim_table).hint("merge")
-    return category_revenue(fact, dim)
+    return category_revenue(fact, dim, star_load.SLICE_KEYS)
 
 
 CUSTOMER_EMAIL_CHANGES_SQL = """

@@ -135,7 +135,7 @@ def test_registered_tables_gain_columns_of_later_dates(spark, tmp_path):
 
 def test_bucketed_tables_have_one_file_per_bucket(spark, tmp_path):
     path = tmp_path / "bucketed"
-    write_bucketed_table(spark.range(0, 1000, 1, 16), "one_file_per_bucket", str(path), "id", ["id"], 4)
+    write_bucketed_table(spark.range(0, 1000, 1, 16), "one_file_per_bucket", str(path), ("id",), 4)
     assert len(list(path.glob("*.parquet"))) == 4
     assert spark.table("one_file_per_bucket").count() == 1000
     spark.sql("DROP TABLE one_file_per_bucket")

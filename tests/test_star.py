@@ -104,3 +104,23 @@ def test_dim_customer_is_stored_range_sorted(spark, mid_dir):
         assert left.hi < right.lo
     for row in per_file:
         assert row.ids == sorted(row.ids)
+
+
+def test_a_best_seller_is_spread_over_buckets(spark, tmp_path):
+    from pyspark.sql import functions as F
+    from quayside.plans import star_load
+    # made-up order lines: half of them are of one product
+    lines = spark.range(8000).select(
+        F.when(F.col("id") % 2 == 0, "P0").otherwise(F.concat(F.lit("P"), "id")).alias("product_id"),
+        F.concat(F.lit("O"), "id").alias("order_id"), F.lit(1.0).alias("line_total"))
+    products = lines.select("product_id").distinct().withColumn("category", F.lit("Home"))
+    root = str(tmp_path / "star")
+    fact = star_load.write_star_table(spark, "fact_order_items", lines, root, 16, "spread_star")
+    dim = star_load.write_star_table(spark, star_load.PRODUCT_SLICES, products, root, 16, "spread_star")
+    files = spark.table(fact).groupBy(F.input_file_name().alias("file")).count().collect()
+    assert len(files) == 16 and max(f["count"] for f in files) < 8000 / 4
+    revenue = sr.bucketed_category_revenue(spark, fact, dim)
+    assert [tuple(r) for r in revenue.collect()] == [("Home", 8000.0)]
+    plan = revenue._jdf.queryExecution().executedPlan().toString()
+    assert not [line for line in plan.splitlines() if "Exchange" in line and "product_id" in line]
+    spark.sql("DROP DATABASE spread_star CASCADE")
