@@ -71,15 +71,21 @@ def work_dir(spark: SparkSession, purpose: str) -> str:
     return f"{root}/quayside/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+def _hadoop_path(spark: SparkSession, path: str):
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a path exists on its Hadoop file system."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    hpath, fs = _hadoop_path(spark, path)
     return bool(fs.exists(hpath))
 
 
-
+def stored_bytes(spark: SparkSession, path: str) -> int:
+    """Size of a file, or of all files below a folder."""
+    hpath, fs = _hadoop_path(spark, path)
+    return int(fs.getContentSummary(hpath).getLength())
 
 
 _SHIPPED: set[str] = set()

@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quayside.session import path_exists
+from quayside.session import path_exists, stored_bytes
+from quayside.sources.csv_blocks import scan_csv_blocks
 
 # Declared superset schemas of the raw datasets as they sit in the files.
 CUSTOMER_FIELDS = T.StructType([
@@ -83,11 +84,25 @@ def with_dt(schema: T.StructType) -> T.StructType:
     return T.StructType(list(schema.fields) + [DT_FIELD])
 
 
+def task_bytes(spark: SparkSession) -> int:
+    """How much of its files Spark gives to one task."""
+    return int(spark.sparkContext._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(
+        spark.conf.get("spark.sql.files.maxPartitionBytes")))
+
+
 def scan_csv(spark: SparkSession, path: str | list[str], schema: T.StructType | None = None,
              base_path: str | None = None) -> DataFrame:
     """CSV with a header.  With a schema nothing is inferred; ``dt=`` folders
     below ``path`` (or ``base_path``) become a ``dt`` column when the schema
-    names it."""
+    names it.
+
+    Quoted fields may hold line breaks, so Spark's reader gives each file to one task.
+    Files that exceed a task's share together are read in blocks instead, with the
+    same rows.
+    """
+    paths = [path] if isinstance(path, str) else path
+    if schema is not None and sum(stored_bytes(spark, p) for p in paths) > task_bytes(spark):
+        return scan_csv_blocks(spark, path, schema, CSV_READ, base_path)
     reader = spark.read.options(**CSV_READ)
     if schema is not None:
         reader = reader.schema(schema)

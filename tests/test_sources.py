@@ -2,6 +2,7 @@
 
 import datetime as dt
 import json
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -139,3 +140,28 @@ def test_bucketed_tables_have_one_file_per_bucket(spark, tmp_path):
     assert len(list(path.glob("*.parquet"))) == 4
     assert spark.table("one_file_per_bucket").count() == 1000
     spark.sql("DROP TABLE one_file_per_bucket")
+
+
+@pytest.mark.parametrize("block, files", [("2000b", 2), ("150b", 1)])
+def test_large_csv_files_are_read_in_blocks(spark, tmp_path, block, files):
+    # made-up customers; line breaks, quotes and commas inside fields
+    rng = random.Random(3)
+    fields = ["", '""', "NA", '5" pipe', " a ", '"x,\n\n""y"', '"' + "long\n" * 40 + '"', '"\n"', "é"]
+    for n in range(files):
+        folder = tmp_path / f"dt=2026-07-0{n + 1}"
+        folder.mkdir()
+        rows = [f"C{i}," + ",".join(rng.choices(fields, k=3)) + "\n" for i in range(120)]
+        (folder / "a.csv").write_text("customer_id,customer_name,email,country\n" + "".join(rows), "utf-8")
+    whole = sorted(map(str, scan_csv(spark, str(tmp_path), with_dt(CUSTOMER_FIELDS)).collect()))
+    settings = {"spark.sql.files.maxPartitionBytes": block, "spark.sql.files.openCostInBytes": "0"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        found = scan_csv(spark, str(tmp_path), with_dt(CUSTOMER_FIELDS))
+        assert sorted(map(str, found.collect())) == whole and len(whole) == 120 * files
+        assert found.where("dt is null").count() == 0
+        assert found.select(F.spark_partition_id()).distinct().count() > 4
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
