@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.plans import consumption_job, quality_job, star_load
-from quayside.sources.files import ORDER_FIELDS, ORDER_ITEM_FIELDS, read_back, scan_raw, with_dt
+from quayside.sources.files import ORDER_ITEM_FIELDS, scan_raw
 
 
 def run_lake(spark: SparkSession, raw_root: str, dq_rules: DataFrame, out_root: str) -> DataFrame:
@@ -27,9 +27,8 @@ def run_lake(spark: SparkSession, raw_root: str, dq_rules: DataFrame, out_root:
     quality_job.run_quality_job(
         spark, orders=raw["orders"], items=raw["order_items"], customers=raw["customers"],
         products=raw["products"], dq_rules=dq_rules, out_root=zones.root)
-    schemas = quality_job.output_schemas(with_dt(ORDER_FIELDS), with_dt(ORDER_ITEM_FIELDS),
-                                         incremental=False)
-    items = read_back(spark, zones.zone("curated", "order_items"), schemas["order_items"])
+    items = quality_job.read_zone(spark, zones.root, "order_items", ORDER_ITEM_FIELDS,
+                                  "curated").drop("zone")
     customers = spark.read.parquet(zones.zone("curated", "customers"))
     products = spark.read.parquet(zones.zone("curated", "products"))
 

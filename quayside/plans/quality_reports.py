@@ -4,13 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from quayside.operators import quality
 from quayside.operators.revenue import unknown_product_items
 from quayside.plans import quality_job
 from quayside.session import work_dir
-from quayside.sources.files import sink_partitioned
+from quayside.sources.files import ORDER_FIELDS, ORDER_ITEM_FIELDS, sink_partitioned
 from quayside.sources.tables import current_snapshot, read_table
 
 ORDER_ROW_OUTCOMES_SQL = """
@@ -147,48 +146,16 @@ def quarantine_reasons_by_day_report(spark: SparkSession, tables_dir: str) -> Da
     return quality.failures_by_day(orders, rules)
 
 
-def _zone_counts_by_day(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
-    parts = []
-    for zone in ("curated", "quarantine"):
-        df = spark.read.schema(schema).parquet(f"{root}/{zone}")
-        parts.append(df.groupBy("dt").agg(F.count(F.lit(1)).alias("rows"))
-                     .select("dt", F.lit(zone).alias("zone"), "rows"))
-    return parts[0].unionByName(parts[1])
-
-
-def route_orders(orders: DataFrame, rules: list[quality.Rule], root: str) -> None:
-    """Write passing orders to ``<root>/curated`` and failing ones to
-    ``<root>/quarantine``, both partitioned by ``dt`` with the verdict."""
-    checked = quality_job.check_orders(orders, rules).drop("failed_rules").persist()
-    try:
-        sink_partitioned(checked.where(F.col("verdict") == "Passed"), f"{root}/curated", ["dt"])
-        sink_partitioned(checked.where(F.col("verdict") == "Failed"), f"{root}/quarantine",
-                         ["dt"])
-    finally:
-        checked.unpersist()
-
-
-def route_items(items: DataFrame, products: DataFrame, root: str) -> None:
-    """Write lines with a current product to ``<root>/curated`` and the rest to
-    ``<root>/quarantine``, partitioned by ``dt``."""
-    routed = quality_job.route_items(items, products).persist()
-    try:
-        sink_partitioned(routed.where(F.col("known")).drop("known"), f"{root}/curated", ["dt"])
-        sink_partitioned(routed.where(~F.col("known")).drop("known"), f"{root}/quarantine",
-                         ["dt"])
-    finally:
-        routed.unpersist()
+def _zone_counts_by_day(stored: DataFrame) -> DataFrame:
+    return stored.groupBy("dt", "zone").agg(F.count(F.lit(1)).alias("rows"))
 
 
 def dq_route_orders_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Route raw orders by verdict; rows per landing date and zone as written."""
     orders, rules = _orders_and_rules(spark, tables_dir)
     root = work_dir(spark, "route-orders")
-    route_orders(orders, rules, root)
-    schema = T.StructType(list(orders.drop("dt").schema.fields)
-                          + [T.StructField("verdict", T.StringType()),
-                             T.StructField("dt", T.DateType())])
-    return _zone_counts_by_day(spark, root, schema)
+    quality_job.store_checked(orders, rules, quality_job.QualityOutputs(root).dataset("orders"))
+    return _zone_counts_by_day(quality_job.read_zone(spark, root, "orders", ORDER_FIELDS))
 
 
 def dq_route_items_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -196,9 +163,8 @@ def dq_route_items_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     items = read_table(spark, tables_dir, "raw_order_items")
     products = read_table(spark, tables_dir, "raw_products")
     root = work_dir(spark, "route-items")
-    route_items(items, products, root)
-    schema = T.StructType(list(items.drop("dt").schema.fields) + [T.StructField("dt", T.DateType())])
-    return _zone_counts_by_day(spark, root, schema)
+    quality_job.store_routed(items, products, [], quality_job.QualityOutputs(root).dataset("order_items"))
+    return _zone_counts_by_day(quality_job.read_zone(spark, root, "order_items", ORDER_ITEM_FIELDS))
 
 
 def dq_metrics_report(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ own output instead of appending to it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -164,7 +164,9 @@ def sink_parquet(df: DataFrame, path: str, mode: str = "overwrite") -> None:
 
 
 def sink_partitioned(df: DataFrame, path: str, keys: list[str] | tuple[str, ...],
-                     sort_within: list[str] | None = None, whole: bool = False) -> None:
+                     sort_within: list[str] | None = None, whole: bool = False,
+                     measures: dict[str, Column] | None = None,
+                     columns: list[str] | None = None) -> dict[str, int]:
     """Parquet partitioned by ``keys``; only the partitions present in ``df``
     are replaced, so reruns are idempotent and other partitions stay.  With
     ``whole`` the output at ``path`` is replaced as a whole.
@@ -173,14 +175,24 @@ def sink_partitioned(df: DataFrame, path: str, keys: list[str] | tuple[str, ...]
     execution splits a key holding a large share of the rows (a busy date)
     over several tasks and merges small ones, so each partition folder gets a
     few files near the advisory size instead of one file per task per key.
+
+    ``measures`` are aggregates over all rows, found while they are written, and are
+    returned.  ``columns`` are the ones to write, if ``measures`` need further ones.
     """
     keys = list(keys)
     data = df.hint("rebalance", *keys) if keys else df
     if sort_within:
         data = data.sortWithinPartitions(*keys, *sort_within)
+    seen = Observation()
+    if measures:
+        # Behind the exchange, so that rows of repeated tasks count once.
+        data = data.observe(seen, *[column.alias(name) for name, column in measures.items()])
+    if columns:
+        data = data.select(*columns)
     (data.write.mode("overwrite")
      .option("partitionOverwriteMode", "static" if whole else "dynamic")
      .partitionBy(*keys).parquet(path))
+    return seen.get if measures else {}
 
 
 def read_back(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from quayside.plans import clickstream_reports, export_reports, release_job, revenue_reports, star_load
 from quayside.plans import quality_job, star_reports
 from quayside.sources import redelivery
+from quayside.sources.files import ORDER_ITEM_FIELDS
 from quayside.sources.tables import read_table
 from quayside.streaming.incremental import RevenueRefreshJob
 from quayside.streaming.order_table import merge_versions, order_versions
@@ -94,8 +95,7 @@ def test_retried_run_replaces_its_output_in_both_zones(spark, lake, tmp_path):
         written = quality_job.run_quality_job(
             spark, orders=orders, items=items, customers=lake["customers"], products=products,
             dq_rules=lake["rules"], out_root=str(tmp_path / "out"), run_id=3)
-        rows.append([spark.read.schema(items.schema).parquet(
-            str(tmp_path / "out" / zone / "order_items")).count()
-            for zone in ("curated", "quarantine") if (tmp_path / "out" / zone / "order_items").exists()])
-        assert written[("curated", "order_items")] == (len(rows) == 1)
-    assert rows == [[1], [0, 1]]
+        rows.append([r["zone"] for r in quality_job.read_zone(
+            spark, str(tmp_path / "out"), "order_items", ORDER_ITEM_FIELDS).collect()])
+        assert written["curated", "order_items"] == (len(rows) == 1)
+    assert rows == [["curated"], ["quarantine"]]

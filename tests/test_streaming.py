@@ -42,8 +42,8 @@ def test_runs_read_only_new_files_and_reset_reads_all(spark, lake):
     assert restarted.run_log == job.run_log
     again = spark.read.schema(RUN_LOG_SCHEMA).parquet(restarted.run_log)
     assert again.where("run_no = 4").agg({"files_read": "sum"}).first()[0] in (None, 0)
-    curated = spark.read.parquet(f"{job.out_root}/curated/orders")
-    quarantine = spark.read.parquet(f"{job.out_root}/quarantine/orders")
+    curated = spark.read.parquet(f"{job.out_root}/orders").where("zone = 'curated'")
+    quarantine = spark.read.parquet(f"{job.out_root}/orders").where("zone = 'quarantine'")
     assert sorted(r.order_id for r in curated.collect()) == ["O3"]
     assert quarantine.count() == 3
     first_out = job.out_root
@@ -53,7 +53,7 @@ def test_runs_read_only_new_files_and_reset_reads_all(spark, lake):
     totals = {r.dataset: r.rows_read for r in reset_log.collect()}
     assert totals == {"orders": 4, "order_items": 2} and job.out_root != first_out
     # a uniqueness judged over both days together: O1 repeats, O3 does not
-    assert spark.read.parquet(f"{job.out_root}/quarantine/orders").count() == 3
+    assert spark.read.parquet(f"{job.out_root}/orders").where("zone = 'quarantine'").count() == 3
 
 
 def test_revenue_refresh_adds_late_rows(spark, lake):
