@@ -124,11 +124,15 @@ def create_user_view(df: DataFrame, schema: str, table: str, policy: UserPolicy,
     return name
 
 
-def effective_tags(tags: DataFrame, table: str) -> dict[str | None, set[str]]:
-    """Tags of a table (key ``None``) and of its individually tagged columns."""
-    out: dict[str | None, set[str]] = {}
-    for r in tags.where(F.col("table_name") == table).collect():
-        out.setdefault(r["column_name"], set()).add(f"{r['tag_key']}={r['tag_value']}")
+def effective_tags(tags: DataFrame) -> dict[str, dict[str | None, set[str]]]:
+    """By table, its own tags (key ``None``) and those of its individually tagged columns.
+
+    The tags table is small, and one read of it serves every user and table.
+    """
+    out: dict[str, dict[str | None, set[str]]] = {}
+    for r in tags.collect():
+        columns = out.setdefault(r["table_name"], {})
+        columns.setdefault(r["column_name"], set()).add(f"{r['tag_key']}={r['tag_value']}")
     return out
 
 
@@ -144,9 +148,10 @@ def visible_columns(columns: list[str], table_tags: dict[str | None, set[str]],
     return visible
 
 
-def govern_columns(df: DataFrame, tags: DataFrame, table: str, policy: UserPolicy) -> DataFrame:
+def govern_columns(df: DataFrame, table_tags: dict[str | None, set[str]],
+                   policy: UserPolicy) -> DataFrame:
     """Drop the columns whose tag the user's roles lack."""
-    return df.select(*visible_columns(df.columns, effective_tags(tags, table), policy.tags))
+    return df.select(*visible_columns(df.columns, table_tags, policy.tags))
 
 
 def governed_reads(df: DataFrame, schema: str, table: str, policies: list[UserPolicy],

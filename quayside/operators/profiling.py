@@ -17,6 +17,7 @@ from quayside.functions.columns import half_up_hundredths, null_pct_text, to_dou
 
 RANGE_TYPES = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType,
                T.DecimalType, T.BooleanType)
+WHOLE_TYPES = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
 
 
 def _is_range_type(dtype: T.DataType) -> bool:
@@ -73,6 +74,9 @@ def _column_stats(name: str, df: DataFrame) -> DataFrame:
         if _is_range_type(f.dataType):
             aggs.append(F.min(_as_double(f)).alias(f"_min_{i}"))
             aggs.append(F.max(_as_double(f)).alias(f"_max_{i}"))
+        if isinstance(f.dataType, WHOLE_TYPES):
+            aggs.append(F.min(f.name).cast("bigint").alias(f"_least_{i}"))
+            aggs.append(F.max(f.name).cast("bigint").alias(f"_most_{i}"))
     per_column = F.array(*[
         F.struct(
             F.lit(i + 1).alias("position"),
@@ -84,6 +88,8 @@ def _column_stats(name: str, df: DataFrame) -> DataFrame:
              else F.lit(None).cast("double")).alias("min_value"),
             (F.col(f"_max_{i}") if _is_range_type(f.dataType)
              else F.lit(None).cast("double")).alias("max_value"),
+            *[(F.col(f"_{bound}_{i}") if isinstance(f.dataType, WHOLE_TYPES)
+               else F.lit(None).cast("bigint")).alias(bound) for bound in ("least", "most")],
         ) for i, f in enumerate(fields)])
     return (df.agg(*aggs).select("_rows", F.inline(per_column))
             .withColumn("table_name", F.lit(name)))
@@ -105,7 +111,8 @@ def _distinct_counts(name: str, df: DataFrame) -> DataFrame | None:
 
 def column_profiles(tables: dict[str, DataFrame]) -> DataFrame:
     """Per table and column: position, data_type, null hundredths of a
-    percent, rows, nulls, min/max (range types, as DOUBLE) and exact distinct
+    percent, rows, nulls, min/max (range types, as DOUBLE; those of whole numbers also
+    exactly, as ``least`` and ``most``) and exact distinct
     count of non-null values (other types; 0 when all are null)."""
     frames = []
     for name, df in tables.items():
@@ -118,7 +125,7 @@ def column_profiles(tables: dict[str, DataFrame]) -> DataFrame:
         frames.append(stats.select(
             "table_name", "column_name", "position", "data_type", "ranged", "_rows", "nulls",
             half_up_hundredths(F.col("nulls"), F.col("_rows")).alias("null_hundredths"),
-            "min_value", "max_value",
+            "min_value", "max_value", "least", "most",
             F.when(~F.col("ranged"), F.coalesce(F.col("distinct_values"), F.lit(0)))
              .cast("bigint").alias("distinct_values")))
     return union_all(frames)
@@ -145,7 +152,6 @@ def profile_report(tables: dict[str, DataFrame]) -> DataFrame:
     p = column_profiles(tables)
     all_null = F.col("nulls") == F.col("_rows")
     bound = {
-        "bigint": lambda c: c.cast("bigint").cast("string"),
         "double": lambda c: F.format_string("%.2f", c),
         "boolean": lambda c: F.when(c > 0, F.lit("true")).otherwise(F.lit("false")),
     }
@@ -154,6 +160,10 @@ def profile_report(tables: dict[str, DataFrame]) -> DataFrame:
         range_label = F.when(F.col("data_type") == type_name,
                              F.concat(F.lit("["), fmt(F.col("min_value")), F.lit(" to "),
                                       fmt(F.col("max_value")), F.lit("]"))).otherwise(range_label)
+    # Large whole numbers are not exact as DOUBLE.
+    range_label = F.when(F.col("least").isNotNull(), F.concat(
+        F.lit("["), F.col("least").cast("string"), F.lit(" to "), F.col("most").cast("string"),
+        F.lit("]"))).otherwise(range_label)
     generic_range = F.concat(F.lit("["), F.col("min_value").cast("string"), F.lit(" to "),
                              F.col("max_value").cast("string"), F.lit("]"))
     label = (F.when(all_null, F.lit("[All values Null]"))

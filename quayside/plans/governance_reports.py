@@ -125,14 +125,14 @@ def governed_visible_columns_report(spark: SparkSession, tables_dir: str) -> Dat
     tables = {name: read_table(spark, tables_dir, raw) for name, raw in TAGGED_SOURCES.items()}
     tables["dim_customer"] = star.conform(_dim_customer(spark, tables_dir), star.DIM_CUSTOMER,
                                           "dim_customer")
-    tagged = sorted(r["table_name"] for r in tags.select("table_name").distinct().collect())
+    tagged = governance.effective_tags(tags)
     rows = []
     for user, policy in governance.resolve_policies(grants).items():
-        for name in tagged:
+        for name in sorted(tagged):
             if name not in tables:
                 continue
             columns = tables[name].columns
-            shown = governance.govern_columns(tables[name], tags, name, policy).columns
+            shown = governance.govern_columns(tables[name], tagged[name], policy).columns
             rows.extend((user, name, c, columns.index(c) + 1) for c in shown)
     return spark.createDataFrame(rows, "user_name string, table_name string, "
                                        "column_name string, position int")

@@ -82,6 +82,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def partition_folders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders ``<column>=<value>`` right below ``path``."""
+    hpath, fs = _hadoop_path(spark, path)
+    return sorted(status.getPath().getName() for status in fs.listStatus(hpath)
+                  if status.isDirectory() and "=" in status.getPath().getName())
+
+
 def stored_bytes(spark: SparkSession, path: str) -> int:
     """Size of a file, or of all files below a folder."""
     hpath, fs = _hadoop_path(spark, path)

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quayside.session import partition_folders
+
 
 def _location(spark: SparkSession, table: str) -> str | None:
     for row in spark.sql(f"DESCRIBE TABLE EXTENDED {table}").collect():
@@ -19,10 +21,23 @@ def _same_place(a: str | None, b: str) -> bool:
     return norm(a) == norm(b)
 
 
+def _new_folders(spark: SparkSession, table: str, path: str) -> list[str]:
+    """Partition folders below ``path`` that ``table`` does not know yet; ``path`` itself
+    if it has none."""
+    folders = partition_folders(spark, path)
+    if not folders:
+        return [path]
+    known = {row["partition"] for row in spark.sql(f"SHOW PARTITIONS {table}").collect()}
+    return [f"{path}/{name}" for name in folders if name not in known]
+
+
 def _add_new_columns(spark: SparkSession, table: str, path: str, fmt: str) -> None:
-    """Declare the columns that some files under ``path`` have and ``table`` lacks."""
+    """Declare the columns that files of new partitions have and ``table`` lacks."""
+    folders = _new_folders(spark, table, path)
+    if not folders:
+        return
     known = {name.lower() for name in spark.table(table).columns}
-    stored = spark.read.format(fmt).option("mergeSchema", "true").load(path).schema
+    stored = spark.read.format(fmt).option("mergeSchema", "true").load(folders).schema
     new = [f"`{f.name}` {f.dataType.simpleString()}" for f in stored if f.name.lower() not in known]
     if new:
         spark.sql(f"ALTER TABLE {table} ADD COLUMNS ({', '.join(new)})")
@@ -35,8 +50,8 @@ def register_external_tables(spark: SparkSession, database: str, lake_root: str,
     ``dt=`` partitions.
 
     Rerunning is safe: existing tables are kept (or re-pointed when their
-    folder moved), and partitions and columns written since the last run are
-    added.
+    folder moved), and partitions written since the last run are added, with their
+    new columns.  Partitions that the table knows are not inspected again.
     """
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} "
               f"LOCATION '{lake_root.rstrip('/')}/_catalog/{database}.db'")

@@ -48,7 +48,7 @@ def test_visible_columns_follow_tags(spark, mid_dir):
     for user, policy in governance.resolve_policies(grants).items():
         for table, raw in gr.TAGGED_SOURCES.items():
             cols = read_table(spark, mid_dir, raw).columns
-            want = governance.visible_columns(cols, governance.effective_tags(tags, table),
+            want = governance.visible_columns(cols, governance.effective_tags(tags)[table],
                                               policy.tags)
             got = [c for c in cols if (user, table, c) in seen]
             assert got == want

@@ -59,3 +59,10 @@ def test_canonical_category_rules(spark):
                                 ("  HOME  &  KITCHEN ",), ("Brandy",)], "category string")
     got = [r.c for r in df.select(pr.canonical_category().alias("c")).collect()]
     assert got == ["home & kitchen", "home & kitchen", "home & kitchen", "brandy"]
+
+
+def test_large_whole_numbers_are_labelled_exactly(spark):
+    from quayside.operators.profiling import profile_report
+    table = spark.createDataFrame([(9007199254740993, 1.5), (-3, None)], "id long, price double")
+    labels = {r["column_name"]: r["label"] for r in profile_report({"t": table}).collect()}
+    assert labels == {"id": "[-3 to 9007199254740993]", "price": "[1.50 to 1.50]"}

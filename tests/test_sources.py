@@ -20,7 +20,7 @@ from quayside.sources.files import (
     sink_partitioned,
     with_dt,
 )
-from quayside.sources.landing import land_files, landing_summary, raw_file_rows
+from quayside.sources.landing import RowCounter, land_files, landing_summary, read_landing_log
 
 # made-up customer rows for the test: stray spaces, quotes, tabs, commas,
 # accents, an empty string, nulls and the country code NA
@@ -107,9 +107,12 @@ def test_landing_copies_bytes_and_reports(spark, tmp_path):
         "dataset string, file_name string").withColumn("dt", F.lit("2026-07-08").cast("date"))
     raw = tmp_path / "raw"
     status = land_files(spark, inventory, str(sources), str(raw), str(tmp_path / "log"))
-    summary = landing_summary(status, raw_file_rows(spark, str(raw), {"orders": "json"}))
+    summary = landing_summary(status, read_landing_log(spark, str(tmp_path / "log")))
     row = summary.first()
     assert (row.files, row.rows, row.landed, row.missing, row.failed) == (2, 2, 1, 1, 0)
+    again = land_files(spark, inventory, str(sources), str(raw), str(tmp_path / "log"))
+    row = landing_summary(again, read_landing_log(spark, str(tmp_path / "log"))).first()
+    assert (row.files, row.rows, row.landed, row.skipped, row.missing) == (2, 2, 0, 1, 1)
     landed = raw / "orders" / "dt=2026-07-08" / "orders_day1_000_000.json"
     assert landed.read_text() == body
 
@@ -130,6 +133,7 @@ def test_registered_tables_gain_columns_of_later_dates(spark, tmp_path):
     catalog.register_external_tables(spark, "columns_added", str(tmp_path), ["items"])
     spark.sql("SELECT 2 AS id, 'TEN' AS discount_code").write.parquet(str(items / "dt=2026-07-02"))
     catalog.register_external_tables(spark, "columns_added", str(tmp_path), ["items"])
+    assert catalog._new_folders(spark, "columns_added.items", str(items)) == []
     rows = spark.table("columns_added.items").orderBy("id").select("id", "discount_code").collect()
     assert [tuple(r) for r in rows] == [(1, None), (2, "TEN")]
 
@@ -165,3 +169,15 @@ def test_large_csv_files_are_read_in_blocks(spark, tmp_path, block, files):
     finally:
         for name, value in before.items():
             spark.conf.set(name, value)
+
+
+@pytest.mark.parametrize("size", [1, 7, 1000])
+def test_rows_are_counted_while_bytes_pass(size):
+    # made-up files, given in pieces of a few bytes
+    csv = b'id,name\n1,"a ""b""\n\nc"\n2,5" pipe\n\n"3",x'
+    for is_csv, body, rows in [(True, csv, 3), (True, b"id\n", 0), (True, b"", 0),
+                               (False, b'{"a": 1}\n\n{"a": "\\""}', 2), (False, b"", 0)]:
+        counter = RowCounter(is_csv)
+        for at in range(0, len(body), size):
+            counter.add(body[at:at + size])
+        assert counter.finish() == rows
