@@ -61,6 +61,8 @@ LAYOUTS: dict[tuple[str, ...], Callable[[], Column]] = {
         ("system", F.col("instruction")), ("user", F.col("input")),
         ("assistant", F.col("output"))),
 }
+#: Fields that tell layouts apart; a record may have others besides.
+TELLING = {path for paths in LAYOUTS for path in paths}
 #: Other names of the three usual roles.
 ROLE_NAMES = {"human": "user", "gpt": "assistant", "bot": "assistant", "model": "assistant"}
 
@@ -69,14 +71,16 @@ def canonical_turns(records: DataFrame, id_column: str = "conv_id") -> DataFrame
     """``id_column`` and ``turns`` of records that may follow different layouts.
 
     The top-level fields besides ``id_column`` may be the union of several
-    layouts: a record's own layout is that of its fields that are not null.
+    layouts: a record's own layout is that of its fields that are not null.  Fields that
+    no layout names, such as a source or a date, make no difference.
     Null texts count as empty within a list of messages.  A record of an unknown
     layout gets null ``turns``, so none is lost unseen.
     """
     fields = [f for f in records.schema.fields if f.name != id_column]
     present = F.array_sort(F.flatten(F.array(F.array().cast("array<string>"), *[
         F.when(F.col(f.name).isNotNull(),
-               F.array(*[F.lit(p) for p in field_paths(f.dataType, f.name)]))
+               F.array(*[F.lit(p) for p in field_paths(f.dataType, f.name) if p in TELLING])
+               .cast("array<string>"))
         .otherwise(F.array().cast("array<string>")) for f in fields])))
     names = {f.name for f in fields}
     known = {paths: mapping for paths, mapping in LAYOUTS.items()
@@ -113,7 +117,8 @@ def format_chats(chats: DataFrame) -> DataFrame:
 
     ``formatted`` holds every turn in order between its marks.  ``loss_spans``
     lists where the texts of the assistant stand in it (start from 0, length, in
-    characters): a model learns from these only.  A chat without turns is empty.
+    characters): a model learns from these only.  A chat without turns is empty; one of
+    an unknown layout, whose ``turns`` are null, has a null text.
     """
     marked = F.transform("turns", lambda t: F.struct(
         F.concat(F.lit(START), _role(t["role"]), F.lit("\n")).alias("head"),
@@ -131,8 +136,9 @@ def format_chats(chats: DataFrame) -> DataFrame:
         lambda done: done["spans"])
     return (chats.withColumn("_marked", F.coalesce(marked, F.array().cast(
                 "array<struct<head string, body string, learnt boolean>>")))
-            .withColumn("formatted", F.array_join(F.transform("_marked", lambda t: F.concat(
-                t["head"], t["body"], F.lit(f"{END}\n"))), ""))
+            .withColumn("formatted", F.when(F.col("turns").isNotNull(), F.array_join(
+                F.transform("_marked", lambda t: F.concat(
+                    t["head"], t["body"], F.lit(f"{END}\n"))), "")))
             .withColumn("loss_spans", spans).drop("_marked"))
 
 
