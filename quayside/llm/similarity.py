@@ -13,11 +13,11 @@ The join therefore runs in three steps:
    nothing.  Connected groups of sets with equal classes are regions; no link leaves
    one.  A region too large for a task is cut recursively: its sets are dealt into
    classes by another hash, and only those connected again stay together.
-3. Inside a region, every set within the radius of a pivot joins its cell.  Two
-   sets of one cell need no test, as both are linked to the pivot.  A link
-   between cells needs a set within twice the radius of another pivot: only such
-   boundary sets are compared with all others.  To count links, every set is.
-   A region that is still too large for a task is cut into blocks, and every two
+3. Inside a region, pivots far from each other span Voronoi regions.  Each set goes to its
+   nearest pivot, and is copied into every region that the triangle inequality allows a
+   linked set to be in.  Regions are divided again while they are large and divisible;
+   each set then finds its links in its own region, so each counts once.
+   A region that is too large for a task is first cut into blocks, and every two
    blocks are joined as one region.
 """
 
@@ -41,6 +41,9 @@ LEVEL_RATIO = 1.3
 MARKS = 2 ** 20
 #: Hashes tried to cut large regions before they are joined in blocks.
 MAX_SEEDS = 3
+#: Pivots that divide a region at a time, and sets that are joined without dividing them.
+PIVOTS = 16
+SMALL_REGION = 100
 
 
 def class_digests(shingles: np.ndarray, percent: int,
@@ -81,30 +84,101 @@ def class_digests(shingles: np.ndarray, percent: int,
     return out
 
 
+class Overlaps:
+    """Compares one set with all of a list, by an inverted index of their shingles."""
+
+    def __init__(self, sets: list[np.ndarray], percent: int) -> None:
+        self.percent = percent
+        self.sizes = np.array([len(s) for s in sets])
+        self._token = np.unique(np.concatenate(sets), return_inverse=True)[1].astype(np.int32)
+        order = np.argsort(self._token, kind="stable")
+        self._holders = np.repeat(np.arange(len(sets), dtype=np.int32), self.sizes)[order]
+        self._first = np.concatenate([[0], np.cumsum(np.bincount(self._token))])
+        self._bounds = np.concatenate([[0], np.cumsum(self.sizes)])
+
+    def compare(self, i: int) -> tuple[np.ndarray, np.ndarray]:
+        """Common and all shingles of set ``i`` with every set."""
+        own = self._token[self._bounds[i]:self._bounds[i + 1]]
+        common = np.bincount(np.concatenate([
+            self._holders[self._first[t]:self._first[t + 1]] for t in own]), minlength=len(self.sizes))
+        return common, self.sizes + self.sizes[i] - common
+
+    def linked(self, i: int) -> np.ndarray:
+        common, either = self.compare(i)
+        return 100 * common >= self.percent * either
+
+
+def voronoi_regions(overlaps: Overlaps, home: np.ndarray,
+                    pivots: int = PIVOTS) -> list[tuple[np.ndarray, np.ndarray]]:
+    """(members, which of them are at home) of the region of each pivot.
+
+    Every set at ``home`` belongs to its nearest pivot.  By the triangle inequality a set
+    linked to it is at most twice the link's distance farther from that pivot than from
+    its own nearest one, so all sets within that window are copied into the region.
+    """
+    window = 2 * (1 - overlaps.percent / 100) + 1e-9
+    distances: list[np.ndarray] = []
+    pivot = int(home.argmax())
+    for _ in range(pivots):
+        common, either = overlaps.compare(pivot)
+        distances.append(1 - common / either)
+        # The next pivot is the set at home that is farthest from all so far.
+        apart = np.where(home, np.min(distances, axis=0), -1)
+        pivot = int(apart.argmax())
+        if apart[pivot] <= window:
+            break
+    away = np.array(distances)
+    nearest, least = away.argmin(axis=0), away.min(axis=0)
+    regions = []
+    for k, from_pivot in enumerate(away):
+        own = home & (nearest == k)
+        if own.any():
+            members = np.flatnonzero(own | (from_pivot <= least + window))
+            regions.append((members, own[members]))
+    return regions
+
+
 def join_region(sets: list[np.ndarray], percent: int, weights: np.ndarray | None = None,
-                blocks: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
-    """For each set of a region the smallest index it is linked to, through others too,
+                blocks: np.ndarray | None = None,
+                small: int = SMALL_REGION) -> tuple[np.ndarray, np.ndarray]:
+    """For each set the smallest index it is linked to, through others too,
     and the total weight of the other sets it is linked to itself.
 
     Sets are linked if 100 times their common shingles are at least ``percent``
     times all of theirs.  With ``blocks``, only links between different blocks
     are weighed.  Without ``weights`` fewer sets are compared, and the totals are 0.
+    The sets are dealt to Voronoi regions, again and again, until a region has at most
+    ``small`` sets or cannot be divided; each set finds its links in its own region.
     """
-    n = len(sets)
-    sizes = np.array([len(s) for s in sets])
-    token = np.unique(np.concatenate(sets), return_inverse=True)[1].astype(np.int32)
-    holders = np.repeat(np.arange(n, dtype=np.int32), sizes)[np.argsort(token, kind="stable")]
-    first = np.concatenate([[0], np.cumsum(np.bincount(token))])
-    bounds = np.concatenate([[0], np.cumsum(sizes)])
-    label = np.arange(n)
-    total = np.zeros(n, np.int64)
-
-    def compare(i: int) -> tuple[np.ndarray, np.ndarray]:
-        """Common and all shingles of set ``i`` with every set."""
-        own = token[bounds[i]:bounds[i + 1]]
-        common = np.bincount(np.concatenate([holders[first[t]:first[t + 1]] for t in own]),
-                             minlength=n)
-        return common, sizes + sizes[i] - common
+    label = np.arange(len(sets))
+    total = np.zeros(len(sets), np.int64)
+    todo = [(label.copy(), np.ones(len(sets), bool))]
+    while todo:
+        members, home = todo.pop()
+        overlaps = Overlaps([sets[i] for i in members], percent)
+        if len(members) > small:
+            regions = voronoi_regions(overlaps, home)
+            if max(len(inside) for inside, _ in regions) <= 0.8 * len(members):
+                todo += [(members[inside], own) for inside, own in regions]
+                continue
+        found, links = _join_small(overlaps, home, None if weights is None else weights[members],
+                                   None if blocks is None else blocks[members])
+        total[members[home]] = links[home]
+        for first in np.unique(found[found != np.arange(len(found))]):
+            joined = np.unique(label[members[found == first]])
+            label[np.isin(label, joined)] = joined[0]
+    return label, total
+
+
+def _join_small(overlaps: Overlaps, home: np.ndarray, weights: np.ndarray | None,
+                blocks: np.ndarray | None) -> tuple[np.ndarray, np.ndarray]:
+    """:func:`join_region` for sets that are not divided further.
+
+    Without ``weights``, sets linked to the same pivot need no comparison, as the pivot
+    connects them.  Only sets within twice its distance of another pivot are compared.
+    """
+    n = len(home)
+    label, total = np.arange(n), np.zeros(n, np.int64)
 
     def link(i: int, others: np.ndarray) -> None:
         if weights is not None:
@@ -114,28 +188,27 @@ def join_region(sets: list[np.ndarray], percent: int, weights: np.ndarray | None
         if len(joined) > 1:
             label[np.isin(label, joined)] = joined[0]
 
+    if weights is not None:
+        for i in np.flatnonzero(home):
+            link(i, np.flatnonzero(overlaps.linked(i)))
+        return label, total
     cell = np.full(n, -1)
     near_set, near_pivot = [], []
     for pivot in range(n):
         if cell[pivot] >= 0:
             continue
-        common, either = compare(pivot)
-        linked = 100 * common >= percent * either
+        common, either = overlaps.compare(pivot)
+        linked = 100 * common >= overlaps.percent * either
         link(pivot, np.flatnonzero(linked))
         cell[linked & (cell < 0)] = pivot
         cell[pivot] = pivot
         # Within twice the radius: 1 - common / either <= 2 * (1 - percent / 100).
-        close = np.flatnonzero(100 * common >= (2 * percent - 100) * either)
+        close = np.flatnonzero(100 * common >= (2 * overlaps.percent - 100) * either)
         near_set.append(close)
         near_pivot.append(np.full(len(close), pivot))
     near, other = np.concatenate(near_set), np.concatenate(near_pivot)
-    if weights is None:
-        rest = np.unique(near[(cell[near] != near) & (label[near] != label[other])])
-    else:
-        rest = np.flatnonzero(cell != np.arange(n))
-    for i in rest:
-        common, either = compare(i)
-        link(i, np.flatnonzero(100 * common >= percent * either))
+    for i in np.unique(near[(cell[near] != near) & (label[near] != label[other])]):
+        link(i, np.flatnonzero(overlaps.linked(i)))
     return label, total
 
 
