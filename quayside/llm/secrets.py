@@ -16,6 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quayside.llm.text import stored
 from quayside.session import ship_package
 from quayside.sources.tables import read_table
 
@@ -73,8 +74,18 @@ def common_words(docs: DataFrame) -> dict[str, float]:
     """
     said = F.regexp_replace(F.lower("text"), r"[:=]\x20*[\"']?[^\s\"'`,;<>(){}]+", " ")
     words = docs.select(F.explode(F.split(said, r"[^\p{L}]+")).alias("word"))
-    found = (words.where(F.length("word").between(MIN_LETTERS, MAX_LETTERS)).groupBy("word").count()
-             .where("count > 2").orderBy(F.desc("count"), "word").limit(MAX_WORDS).collect())
+    counted = stored(words.where(F.length("word").between(MIN_LETTERS, MAX_LETTERS))
+                     .groupBy("word").count().where("count > 2"), "word-counts")
+    # Sixteen steps for every doubling of the count: under a thousand steps in all.
+    step = F.floor(16 * F.log2("count"))
+    least, reached = 0, 0
+    for row in sorted(counted.groupBy(step.alias("step")).agg(F.count("*").alias("words")).collect(),
+                      reverse=True):
+        least, reached = row["step"], reached + row["words"]
+        if reached >= MAX_WORDS:
+            break
+    # Only words that can be among the most frequent ones leave their partitions.
+    found = (counted.where(step >= least).orderBy(F.desc("count"), "word").limit(MAX_WORDS).collect())
     return {row["word"]: log2(rank + 2) for rank, row in enumerate(found)} | _WORD_BITS
 
 
