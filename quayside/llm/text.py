@@ -73,8 +73,15 @@ def held_out(doc_id: Column) -> Column:
 
 
 def lowest_hashed(df: DataFrame, rows: int) -> DataFrame:
-    """At most ``rows`` rows, the same ones for the same data on every run."""
-    return df.orderBy(F.xxhash64(*df.columns), *df.columns).limit(rows)
+    """At most ``rows`` rows, the same ones for the same data on every run.
+
+    They are those with the lowest hashes.  Hashes are spread evenly, so a bound for them
+    leaves few more rows than wanted to sort, however many partitions there are.
+    """
+    hashed = F.xxhash64(*df.columns)
+    share = min(1.0, (2 * rows + 1000) / max(df.count(), 1))
+    bound = min(int(2 ** 64 * share) - 2 ** 63, 2 ** 63 - 1)
+    return df.where(hashed <= bound).orderBy(hashed, *df.columns).limit(rows)
 
 
 def stored(df: DataFrame, purpose: str) -> DataFrame:
