@@ -158,7 +158,9 @@ def join_region(sets: list[np.ndarray], percent: int, weights: np.ndarray | None
         overlaps = Overlaps([sets[i] for i in members], percent)
         if len(members) > small:
             regions = voronoi_regions(overlaps, home)
-            if max(len(inside) for inside, _ in regions) <= 0.8 * len(members):
+            sizes = [len(inside) for inside, _ in regions]
+            # Where most sets would be copied into several regions, dividing saves nothing.
+            if max(sizes) <= len(members) / 2 and sum(sizes) <= 1.5 * len(members):
                 todo += [(members[inside], own) for inside, own in regions]
                 continue
         found, links = _join_small(overlaps, home, None if weights is None else weights[members],
