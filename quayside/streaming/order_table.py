@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quayside.sources.files import DT_FIELD, ORDER_FIELDS
-from quayside.sources.stored import read_stored, replace_table
+from quayside.streaming.merged_table import MergedTable
 from quayside.streaming.raw_stream import parse_lines, raw_lines_stream, run_available
 
 DETAILS = T.StructType([f for f in ORDER_FIELDS.fields if f.name != "order_id"])
@@ -48,14 +48,11 @@ class OrderTableJob:
         self.spark = spark
         self.raw_root = raw_root
         self.checkpoint = f"{state_root.rstrip('/')}/checkpoint"
-        self.table_root = f"{state_root.rstrip('/')}/orders"
+        self.versions = MergedTable(spark, f"{state_root.rstrip('/')}/orders", VERSION_SCHEMA,
+                                    merge_versions)
 
     def _process(self, batch: DataFrame, batch_id: int) -> None:
-        arrived = order_versions(parse_lines(batch, "orders"))
-        replace_table(merge_versions(self._stored().unionByName(arrived)), self.table_root)
-
-    def _stored(self) -> DataFrame:
-        return read_stored(self.spark, self.table_root, VERSION_SCHEMA)
+        self.versions.add(order_versions(parse_lines(batch, "orders")), batch_id)
 
     def run(self) -> None:
         """Merge every order file that arrived since the last run."""
@@ -64,9 +61,9 @@ class OrderTableJob:
 
     def current_orders(self) -> DataFrame:
         """One row per order whose latest date holds a single version."""
-        return (self._stored().where(F.col("low").eqNullSafe(F.col("high")))
+        return (self.versions.read().where(F.col("low").eqNullSafe(F.col("high")))
                 .select("order_id", "low.*", "dt", "first_dt"))
 
     def conflicts(self) -> DataFrame:
         """Orders with different rows on their latest date, and two of these rows."""
-        return self._stored().where(~F.col("low").eqNullSafe(F.col("high")))
+        return self.versions.read().where(~F.col("low").eqNullSafe(F.col("high")))
