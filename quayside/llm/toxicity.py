@@ -43,16 +43,26 @@ class ToxicityModel:
         return float(1 / (1 + np.exp(-np.clip(total, -30, 30))))
 
 
+def _surprise(count: np.ndarray, texts: int, share: np.ndarray) -> np.ndarray:
+    """Likelihood-ratio statistic of words that ``count`` of ``texts`` texts hold, not ``share``."""
+    def part(seen: np.ndarray, expected: np.ndarray) -> np.ndarray:
+        some = seen > 0
+        return 2 * seen * np.log(np.where(some, seen, 1) / np.where(some, expected, 1))
+
+    return part(count, texts * share) + part(texts - count, texts * (1 - share))
+
+
 def fit_non_negative_pu(positive: list[np.ndarray], unlabelled: list[np.ndarray], prior: float,
-                        min_texts: int = 15, min_lift: float = 2.0, steps: int = 600,
-                        rate: float = 0.1, decay: float = 3e-5) -> ToxicityModel:
+                        min_lift: float = 2.0, steps: int = 600, rate: float = 0.1,
+                        decay: float = 3e-5) -> ToxicityModel:
     """Fit word weights by full-batch Adam on the non-negative risk.
 
     ``positive`` and ``unlabelled`` hold each text's distinct word hashes.  Only
-    words count that ``min_texts`` texts hold and that are ``min_lift`` times as
-    frequent in confirmed examples as elsewhere: the others would only add
-    noise to long texts.  Without a positive text, or without any other, every
-    score is the prior.
+    words count that are ``min_lift`` times as frequent in confirmed examples as
+    elsewhere, by more than chance brings about among so many words: the others
+    would only add noise to long texts.  A few examples are thus enough for a
+    word that many of them share.  Without a positive text, or without any other,
+    every score is the prior.
     """
     base_rate = float(np.clip(prior, 1e-4, 1 - 1e-4))
     bias = float(np.log(base_rate / (1 - base_rate)))
@@ -62,8 +72,12 @@ def fit_non_negative_pu(positive: list[np.ndarray], unlabelled: list[np.ndarray]
     row = np.repeat(np.arange(len(texts)), [len(t) for t in texts])
     words, column, count = np.unique(np.concatenate(texts), return_inverse=True, return_counts=True)
     positive_count = np.bincount(column[row < len(positive)], minlength=len(words))
-    other_share = (count - positive_count + 1) / (len(unlabelled) + 1)
-    keep = (count >= min_texts) & (positive_count / len(positive) >= min_lift * other_share)
+    other_count = count - positive_count
+    lift = positive_count / len(positive) / ((other_count + 1) / (len(unlabelled) + 1))
+    share = count / len(texts)
+    evidence = (_surprise(positive_count, len(positive), share)
+                + _surprise(other_count, len(unlabelled), share))
+    keep = (lift >= min_lift) & (evidence >= np.log(len(words)))
     row, column = row[keep[column]], (np.cumsum(keep) - 1)[column[keep[column]]]
     words = words[keep]
     n_pos, n_unl, n = len(positive), len(unlabelled), len(texts)
