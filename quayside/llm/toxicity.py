@@ -72,12 +72,13 @@ def fit_non_negative_pu(positive: list[np.ndarray], unlabelled: list[np.ndarray]
     row = np.repeat(np.arange(len(texts)), [len(t) for t in texts])
     words, column, count = np.unique(np.concatenate(texts), return_inverse=True, return_counts=True)
     positive_count = np.bincount(column[row < len(positive)], minlength=len(words))
-    other_count = count - positive_count
-    lift = positive_count / len(positive) / ((other_count + 1) / (len(unlabelled) + 1))
+    other_share = (count - positive_count + 1) / (len(unlabelled) + 1)
+    keep = positive_count / len(positive) >= min_lift * other_share
+    # Rare words differ by chance: the more words there are, the more evidence each needs.
+    lifted, count = positive_count[keep], count[keep]
     share = count / len(texts)
-    evidence = (_surprise(positive_count, len(positive), share)
-                + _surprise(other_count, len(unlabelled), share))
-    keep = (lift >= min_lift) & (evidence >= np.log(len(words)))
+    keep[keep] = (_surprise(lifted, len(positive), share)
+                  + _surprise(count - lifted, len(unlabelled), share)) >= np.log(len(words))
     row, column = row[keep[column]], (np.cumsum(keep) - 1)[column[keep[column]]]
     words = words[keep]
     n_pos, n_unl, n = len(positive), len(unlabelled), len(texts)
