@@ -1,5 +1,6 @@
 """Column functions against exact Python arithmetic."""
 
+import datetime as dt
 from decimal import ROUND_HALF_UP, Decimal
 
 from hypothesis import given, settings
@@ -11,9 +12,11 @@ from quayside.functions.columns import (
     cents,
     dataset_from_file_name,
     half_up_hundredths,
+    line_total,
     money_sum,
     null_pct_text,
     parse_ntz,
+    timestamp_text,
 )
 
 
@@ -73,3 +76,19 @@ def test_percentages_of_large_tables_round_half_up(spark):
 def test_times_with_a_line_feed_are_not_parsed(spark):
     df = spark.createDataFrame([("2026-07-08 10:00:00\n",), ("2026-07-08 10:00:00",)], "t string")
     assert [r[0] is None for r in df.select(parse_ntz("t", ORDER_TS_PATTERN)).collect()] == [True, False]
+
+
+def test_line_total_is_exact_to_the_cent(spark):
+    # made-up quantities and prices
+    items = spark.createDataFrame([(2, 19.99), (1, 5.0), (3, 1.005), (1, None)],
+                                  "quantity bigint, unit_price double")
+    got = [r.t for r in items.select(line_total("quantity", "unit_price").alias("t")).collect()]
+    assert got == [39.98, 5.0, 3.03, None]
+
+
+def test_timestamp_text(spark):
+    df = spark.createDataFrame([(dt.datetime(2026, 7, 5, 23, 59, 59), 1.25)],
+                               "base timestamp_ntz, off double")
+    row = df.select(timestamp_text("base", "off").alias("s"),
+                    timestamp_text("base", "off", millis=True).alias("ms")).first()
+    assert row.s == "2026-07-06 00:00:00" and row.ms == "2026-07-06 00:00:00.250"
