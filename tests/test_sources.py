@@ -21,6 +21,8 @@ from quayside.sources.files import (
     with_dt,
 )
 from quayside.sources.landing import RowCounter, land_files, landing_summary, read_landing_log
+from quayside.sources.named_files import sink_named_files
+from tests.conftest import assert_same_rows
 
 # made-up customer rows for the test: stray spaces, quotes, tabs, commas,
 # accents, an empty string, nulls and the country code NA
@@ -181,3 +183,18 @@ def test_rows_are_counted_while_bytes_pass(size):
         for at in range(0, len(body), size):
             counter.add(body[at:at + size])
         assert counter.finish() == rows
+
+
+def test_rows_go_to_the_files_they_name(spark, tmp_path):
+    # made-up products; the text holds what CSV must quote
+    rows = [("P1", 'a "b", c', 1.5, "x.csv"), ("P2", "", None, "x.csv"), (None, None, 2.0, "y.csv"),
+            ("P3", "two\nlines", 3.0, "y.csv")]
+    table = spark.createDataFrame(rows, "id string, name string, price double, file_name string")
+    for fmt, reader in (("csv", scan_csv), ("json", scan_jsonl)):
+        for _ in range(2):  # a repeated run changes nothing
+            sink_named_files(table, str(tmp_path / fmt), fmt)
+        assert sorted(f.name for f in (tmp_path / fmt).iterdir()) == ["x.csv", "y.csv"]
+        for name in ("x.csv", "y.csv"):
+            expected = table.where(F.col("file_name") == name).drop("file_name")
+            got = reader(spark, str(tmp_path / fmt / name), expected.schema)
+            assert_same_rows(got, [tuple(r) for r in expected.collect()])
