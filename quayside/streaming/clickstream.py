@@ -23,7 +23,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quayside.functions.columns import parse_event_ts
-from quayside.sources.files import sink_partitioned
 from quayside.streaming.raw_stream import dataset_stream, run_available
 
 CURATED_COLUMNS = ["session_id", "customer_id", "event_time", "event_type", "page_url",
@@ -85,7 +84,9 @@ class ClickCounts:
         partial = (batch.groupBy("dt", "event_type", "device_type", "session_id")
                    .agg(F.count(F.lit(1)).alias("events"))
                    .withColumn("run_id", F.lit(batch_id).cast("bigint")))
-        sink_partitioned(partial, self.partials, ["dt", "run_id"])
+        # Grouping has spread the sessions evenly, so they are not moved again to be written.
+        (partial.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("dt", "run_id").parquet(self.partials))
 
     def run(self) -> None:
         clicks = dataset_stream(self.spark, self.raw_root, "clickstream")

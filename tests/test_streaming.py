@@ -97,3 +97,19 @@ def test_click_streams_restart_without_loss_or_repeat(spark, tmp_path):
         "2026-07-08 10:00:00.125000", "2026-07-08 10:00:01", "None"]
     got = {(r.event_type, r.device_type): (r.events, r.sessions) for r in counts.read().collect()}
     assert got == {("view_item", "Mobile"): (3, 2)}
+
+
+def test_click_counts_move_sessions_once(spark, tmp_path):
+    # made-up clicks
+    clicks = spark.createDataFrame(
+        [("S1", "view", "web", "2026-07-08"), ("S1", "view", "web", "2026-07-08")],
+        "session_id string, event_type string, device_type string, dt string")
+    counts = ClickCounts(spark, str(tmp_path / "raw"), str(tmp_path / "state"))
+    spark.sparkContext.setJobGroup("click-counts", "")
+    try:
+        counts._process(clicks.withColumn("dt", F.col("dt").cast("date")), 0)
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    # one job groups the clicks by session, one writes them
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("click-counts")) == 2
+    assert [(r.events, r.sessions) for r in counts.read().collect()] == [(2, 1)]
