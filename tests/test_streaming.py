@@ -2,6 +2,7 @@
 
 from pyspark.sql import functions as F
 
+from quayside.session import _hadoop_path
 from quayside.streaming.clickstream import ClickCounts, curate_clickstream, read_curated_clicks
 from quayside.streaming.incremental import (
     RUN_LOG_SCHEMA,
@@ -9,6 +10,7 @@ from quayside.streaming.incremental import (
     RevenueRefreshJob,
     runs_read,
 )
+from quayside.streaming.raw_stream import _date_folders
 from tests.conftest import write_lines
 
 
@@ -99,6 +101,13 @@ def test_click_streams_restart_without_loss_or_repeat(spark, tmp_path):
     assert got == {("view_item", "Mobile"): (3, 2)}
 
 
+def test_streams_look_up_folders_not_single_files(spark, tmp_path):
+    for n in range(3):
+        write_lines(tmp_path / f"orders/dt=2026-07-08/part_{n}.json", [{"order_id": f"O{n}"}])
+    path, fs = _hadoop_path(spark, _date_folders(str(tmp_path), ["orders"]))
+    assert [s.getPath().getName() for s in fs.globStatus(path)] == ["dt=2026-07-08"]
+
+
 def test_click_counts_move_sessions_once(spark, tmp_path):
     # made-up clicks
     clicks = spark.createDataFrame(
