@@ -22,7 +22,7 @@ from quayside.sources.files import (
 )
 from quayside.sources.landing import RowCounter, land_files, landing_summary, read_landing_log
 from quayside.sources.named_files import sink_named_files
-from tests.conftest import assert_same_rows
+from tests.conftest import assert_same_rows, write_lines
 
 # made-up customer rows for the test: stray spaces, quotes, tabs, commas,
 # accents, an empty string, nulls and the country code NA
@@ -198,3 +198,19 @@ def test_rows_go_to_the_files_they_name(spark, tmp_path):
             expected = table.where(F.col("file_name") == name).drop("file_name")
             got = reader(spark, str(tmp_path / fmt / name), expected.schema)
             assert_same_rows(got, [tuple(r) for r in expected.collect()])
+
+
+def test_many_small_files_are_listed_in_few_tasks(spark, tmp_path):
+    files = [tmp_path / f"orders/dt=2026-07-08/part_{n}.json" for n in range(150)]
+    for n, file in enumerate(files):
+        write_lines(file, [{"order_id": f"O{n}"}])
+    spark.sparkContext.setJobGroup("listing", "")
+    try:
+        rows = scan_jsonl(spark, [str(f) for f in files], with_dt(ORDER_FIELDS), str(tmp_path / "orders"))
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    tracker = spark.sparkContext.statusTracker()
+    tasks = [tracker.getStageInfo(stage).numTasks for job in tracker.getJobIdsForGroup("listing")
+             for stage in tracker.getJobInfo(job).stageIds]
+    assert tasks and max(tasks) <= 4 * spark.sparkContext.defaultParallelism
+    assert rows.where("dt = '2026-07-08'").count() == 150
