@@ -10,7 +10,7 @@ from quayside.streaming.incremental import (
     RevenueRefreshJob,
     runs_read,
 )
-from quayside.streaming.raw_stream import _date_folders
+from quayside.streaming.raw_stream import _date_folders, raw_lines_stream, run_available
 from tests.conftest import write_lines
 
 
@@ -122,3 +122,17 @@ def test_click_counts_move_sessions_once(spark, tmp_path):
     # one job groups the clicks by session, one writes them
     assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("click-counts")) == 2
     assert [(r.events, r.sessions) for r in counts.read().collect()] == [(2, 1)]
+
+
+def test_lines_take_their_date_from_the_file(spark, tmp_path):
+    # made-up orders and order lines
+    write_lines(tmp_path / "raw/orders/dt=2026-07-08/a.json", [{"order_id": "O1"}])
+    write_lines(tmp_path / "raw/order_items/dt=2026-07-09/b.json", [{"order_id": "O2"}])
+    lines = raw_lines_stream(spark, str(tmp_path / "raw"), ["orders", "order_items"])
+    assert "regexp" not in lines._jdf.queryExecution().analyzed().toString()
+    seen = []
+    run_available(lines.writeStream.foreachBatch(lambda batch, _: seen.extend(batch.collect())),
+                  str(tmp_path / "checkpoint"))
+    assert sorted((r.dataset, str(r.dt), r.file_path[-6:], r.value) for r in seen) == [
+        ("order_items", "2026-07-09", "b.json", '{"order_id": "O2"}'),
+        ("orders", "2026-07-08", "a.json", '{"order_id": "O1"}')]
