@@ -119,6 +119,28 @@ def test_landing_copies_bytes_and_reports(spark, tmp_path):
     assert landed.read_text() == body
 
 
+def test_landing_of_a_few_files_starts_few_tasks(spark, tmp_path):
+    # a made-up file for the test
+    (tmp_path / "orders_day1_000_000.json").write_text('{"order_id": "O1"}\n')
+    inventory = spark.createDataFrame(
+        [("orders", "orders_day1_000_000.json")], "dataset string, file_name string") \
+        .withColumn("dt", F.lit("2026-07-08").cast("date"))
+    usual = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "64")
+    context, group = spark.sparkContext, "landing-of-a-few-files"
+    context.setJobGroup(group, "")
+    try:
+        status = land_files(spark, inventory, str(tmp_path), str(tmp_path / "raw"), str(tmp_path / "log"))
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+        spark.conf.set("spark.sql.shuffle.partitions", usual)
+    assert status.first().status == "landed"
+    tracker = context.statusTracker()
+    stages = [tracker.getStageInfo(stage) for job in tracker.getJobIdsForGroup(group)
+              for stage in tracker.getJobInfo(job).stageIds]
+    assert 0 < max(stage.numTasks for stage in stages if stage) <= context.defaultParallelism
+
+
 def test_rows_of_day_prunes_partitions(spark, tmp_path):
     path = str(tmp_path / "lake")
     spark.createDataFrame([("a", "2026-07-08"), ("b", "2026-07-09")], "order_id string, dt string") \
