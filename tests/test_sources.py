@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quayside.plans.star_load import write_bucketed_table
+from quayside.session import list_paths_together
 from quayside.sources import catalog
 from quayside.sources.files import (
     CUSTOMER_FIELDS,
@@ -141,6 +142,17 @@ def test_landing_of_a_few_files_starts_few_tasks(spark, tmp_path):
     assert 0 < max(stage.numTasks for stage in stages if stage) <= context.defaultParallelism
 
 
+def test_files_are_looked_up_by_one_task_for_each_core(spark):
+    setting = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    before = spark.conf.get(setting)
+    spark.conf.unset(setting)
+    try:
+        list_paths_together(spark)
+        assert int(spark.conf.get(setting)) == spark.sparkContext.defaultParallelism
+    finally:
+        spark.conf.set(setting, before)
+
+
 def test_rows_of_day_prunes_partitions(spark, tmp_path):
     path = str(tmp_path / "lake")
     spark.createDataFrame([("a", "2026-07-08"), ("b", "2026-07-09")], "order_id string, dt string") \
