@@ -23,6 +23,7 @@ from quayside.sources.files import (
 )
 from quayside.sources.landing import RowCounter, land_files, landing_summary, read_landing_log
 from quayside.sources.named_files import sink_named_files
+from quayside.sources.tables import small_table
 from tests.conftest import assert_same_rows, write_lines
 
 # made-up customer rows for the test: stray spaces, quotes, tabs, commas,
@@ -248,3 +249,14 @@ def test_many_small_files_are_listed_in_few_tasks(spark, tmp_path):
              for stage in tracker.getJobInfo(job).stageIds]
     assert tasks and max(tasks) <= 4 * spark.sparkContext.defaultParallelism
     assert rows.where("dt = '2026-07-08'").count() == 150
+
+
+def test_small_tables_need_no_python_worker(spark):
+    schema = "run_no int, dataset string, read_on date"
+    rows = [(1, "orders", dt.date(2026, 7, 8)), (2, None, None)]
+    table = small_table(spark, rows, schema)
+    plan = table._jdf.queryExecution().executedPlan().toString()
+    assert "LocalTableScan" in plan and "ExistingRDD" not in plan
+    assert [tuple(r) for r in table.collect()] == rows
+    empty = small_table(spark, [], schema)
+    assert empty.schema == table.schema and empty.count() == 0
